@@ -45,3 +45,22 @@ def hour_start(ts) -> Column:
     """The timestamp truncated to the hour, as ``timestamp_ntz``."""
     c = _col(ts)
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def to_event_time(ts) -> Column:
+    """A ``timestamp_ntz`` as the instant with the same wall clock in UTC (for watermarks).
+
+    Streaming watermarks need an instant type; going through tz-free epoch
+    microseconds keeps the mapping independent of the session time zone.
+    """
+    return F.timestamp_micros(micros_between(F.lit(EPOCH_NTZ).cast("timestamp_ntz"), _col(ts)))
+
+
+def from_event_time(ts) -> Column:
+    """Inverse of ``to_event_time``: back to the ``timestamp_ntz`` wall clock."""
+    micros = F.unix_micros(_col(ts))
+    return F.lit(EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), micros.cast("decimal(20,0)") / F.lit(1_000_000))
