@@ -221,3 +221,36 @@ def load_votes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_key_maps_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return key_maps_table(spark, sf_dir)
+
+
+def clustered_posts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load posts, write them in the clustered layout and read them back unchanged."""
+    from qamerge.sources.layout import read_clustered_posts, write_clustered_posts
+
+    out_dir = new_run_dir(spark, "clustered_posts")
+    posts = load_one(spark, sf_dir, "posts", out_dir)
+    write_clustered_posts(posts, out_dir)
+    back = read_clustered_posts(spark, out_dir, posts.schema)
+    return back.select("id", "originalid", "archiveversion", "posttypeid", "owneruserid", "acceptedanswerid",
+                       "creationdate", "score", "tags")
+
+
+def remap_self_reference_keep(posts: DataFrame, km: DataFrame) -> DataFrame:
+    """Parent and accepted-answer ids rewritten to new post ids, stale raw values kept when unmatched.
+
+    This reproduces an in-place update that only rewrites matched rows: a
+    reference without a target keeps its old value, which may then equal an
+    unrelated new id.  Each reference is rewritten once.
+    """
+    rows = (posts.select(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("originalid"),
+                         F.col("ParentId").alias("parentid"), F.col("AcceptedAnswerId").alias("acceptedanswerid"))
+            .join(km, ["archiveversion", "originalid"]))
+    for column in ("parentid", "acceptedanswerid"):
+        rows = remap_reference(rows, km, column, salt_col="id", on_missing="keep")
+    return rows.select("id", "originalid", "archiveversion", "parentid", "acceptedanswerid")
+
+
+def remap_self_reference_keep_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    out_dir = new_run_dir(spark, "remap_keep")
+    maps = build_key_maps(spark, sf_dir, out_dir)
+    return remap_self_reference_keep(current_posts(spark, sf_dir), maps["posts"])
