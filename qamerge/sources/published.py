@@ -51,7 +51,11 @@ def write_attempt(df: DataFrame, root: str, table: str, partition_by: list[str]
 
 def publish_attempt(spark: SparkSession, root: str, table: str, attempt: str, info: dict | None = None) -> None:
     """Make a completely written attempt the current version of ``table``."""
-    record = {"attempt": attempt, "published_ms": int(time.time() * 1000), "info": json.dumps(info or {})}
+    previous = publication(spark, root, table)
+    stamp = int(time.time() * 1000)
+    if previous is not None:
+        stamp = max(stamp, previous["published_ms"] + 1)  # publications of one table are strictly ordered
+    record = {"attempt": attempt, "published_ms": stamp, "info": json.dumps(info or {})}
     (spark.createDataFrame([record], "attempt string, published_ms long, info string")
      .coalesce(1).write.mode("errorifexists").json(f"{root}/{table}/_published/pub-{_stamp()}"))
 
@@ -92,4 +96,24 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     pub = publication(spark, root, table)
     if pub is None:
         raise FileNotFoundError(f"table {table!r} has no completed version under {root}")
-    return spark.read.parquet(pub["attempt"])
+    return spark.read.parquet(pub["attempt"], *pub["info"].get("increments", []))
+
+
+def append_increment(df: DataFrame, root: str, table: str, info: dict | None = None) -> str:
+    """Append ``df`` to the current version of ``table`` without rewriting its files.
+
+    The new rows go to their own folder; a new publication lists the base
+    attempt plus every increment, so readers see all rows or, until it is
+    published, none of the new ones.
+    """
+    spark = df.sparkSession
+    current = publication(spark, root, table)
+    if current is None:
+        raise FileNotFoundError(f"table {table!r} has no completed version under {root}")
+    increment = f"{root}/{table}/increment-{_stamp()}"
+    df.write.mode("errorifexists").parquet(increment)
+    merged = dict(current["info"])
+    merged.update(info or {})
+    merged["increments"] = list(current["info"].get("increments", [])) + [increment]
+    publish_attempt(spark, root, table, current["attempt"], merged)
+    return increment
