@@ -12,15 +12,16 @@ Every table load follows one spec-driven plan:
 
 Users and posts key maps are published first and read back by every child
 load, so each child reads a persisted, fixed map.  References with no target
-in their archive become NULL and are counted while the table is written
-(``Observation``), which feeds the per-table report.
+in their archive become NULL; they are counted from the reference columns
+alone (non-NULL raw references minus non-NULL rewritten ones), which feeds
+the per-table report.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qamerge.model import POSTS, TABLES, USERS, Table
@@ -79,11 +80,6 @@ def final_columns(spec: Table, merged: DataFrame) -> DataFrame:
     return merged.select(*cols)
 
 
-def orphan_count(spec: Table) -> F.Column:
-    flags = [F.count_if(F.col(f"{c.lower}__old").isNotNull() & F.col(c.lower).isNull()) for c in spec.foreign_keys]
-    return (sum(flags[1:], flags[0]) if flags else F.lit(0)).cast("long")
-
-
 @dataclass
 class LoadResult:
     table: str
@@ -112,11 +108,15 @@ def load_table(spark: SparkSession, sf_dir: str, out_dir: str, key: str, maps: d
     own = maps[key] if key in maps else key_map(rows)
     parents = {ref: bounded_broadcast(maps[ref]) for ref in {c.references for c in spec.foreign_keys}}
     merged = merged_rows(spec, rows, own, parents, self_missing, null_values)
-    obs = Observation(f"load_{key}")
-    observed = merged.observe(obs, orphan_count(spec).alias("orphans"), F.count(F.lit(1)).alias("rows"))
-    attempt = write_attempt(final_columns(spec, observed), out_dir, key, **(layout or {}))
-    metrics = obs.get
-    result = LoadResult(key, int(metrics["rows"]), int(metrics["orphans"]), attempt)
+    attempt = write_attempt(final_columns(spec, merged), out_dir, key, **(layout or {}))
+    # Orphans: non-NULL raw references minus non-NULL rewritten ones; both
+    # counts read only the reference columns (the written side from Parquet).
+    fks = [c.name for c in spec.foreign_keys]
+    written = spark.read.parquet(attempt)
+    raw_refs = rows.agg(*[F.count(c) for c in fks]).first() if fks else []
+    counts = written.agg(F.count(F.lit(1)), *[F.count(c.lower()) for c in fks]).first()
+    orphans = sum(raw_refs) - sum(counts[1:]) if fks else 0
+    result = LoadResult(key, int(counts[0]), int(orphans), attempt)
     # The counts are published with the data so that a restarted run can report them.
     publish_attempt(spark, out_dir, key, attempt,
                     {"rows_written": result.rows_written, "orphan_references": result.orphan_references})
