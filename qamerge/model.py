@@ -90,8 +90,8 @@ def _c(name, sql_type, not_null=False, references=None):
 
 
 # Declared tables of the merged model, columns in storage order, as the
-# original schema scripts create them (NOT NULL flags, varchar limits and the
-# fifteen foreign keys included).
+# relational schema of the merged database declares them (NOT NULL flags,
+# varchar limits and the fifteen foreign keys included).
 BADGES = Table("badges", "Badges", "qa_badges", (
     _c("Id", "serial"), _c("UserId", "integer", True, "users"), _c("Name", "varchar(50)", True),
     _c("Date", "timestamp", True), _c("Class", "smallint", True), _c("TagBased", "boolean", True),
@@ -170,7 +170,7 @@ CURRENT_ROW_ORDER = {
     "qa_users": ("LastAccessDate", "Reputation"),
 }
 
-# Secondary indexes of the original relational schema, as (table, column).
+# Secondary indexes declared for the merged relational schema, as (table, column).
 # On Parquet they become the file layout and statistics that let reads skip
 # data (see ``sources.layout``); the schema derivation reports them.
 INDEXED_COLUMNS = [

@@ -238,9 +238,9 @@ def clustered_posts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def remap_self_reference_keep(posts: DataFrame, km: DataFrame) -> DataFrame:
     """Parent and accepted-answer ids rewritten to new post ids, stale raw values kept when unmatched.
 
-    This reproduces an in-place update that only rewrites matched rows: a
-    reference without a target keeps its old value, which may then equal an
-    unrelated new id.  Each reference is rewritten once.
+    Like an in-place update that only rewrites matched rows: a reference
+    without a target keeps its old value, which may then equal an unrelated
+    new id.  Each reference is rewritten once.
     """
     rows = (posts.select(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("originalid"),
                          F.col("ParentId").alias("parentid"), F.col("AcceptedAnswerId").alias("acceptedanswerid"))

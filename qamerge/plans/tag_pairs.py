@@ -6,8 +6,8 @@
   tags, the hours to the accepted answer and the responder's reputation.
 * ``tag_pair_reputation``: per pair, count, mean and median of latency and
   reputation and their correlation.  By default a question counts once per
-  token of its tag string (``weighting="tag_rows"``), which is how the original
-  report weighted it; ``weighting="question"`` counts each question once.
+  token of its tag string (``weighting="tag_rows"``), the report's
+  established weighting; ``weighting="question"`` counts each question once.
 * ``approx_tag_pair_reputation``: the same with approximate medians, for
   inputs where an exact median per pair does not fit one task.
 * ``answer_latency_regression``: a least-squares line of latency against the

@@ -32,7 +32,7 @@ def test_keep_mode_leaves_the_stale_accepted_answer(spark):
     maps = {"users": key_map(users_df(spark)), "posts": key_map(posts)}
     merged = merged_rows(POSTS_SPEC, posts, maps["posts"], maps, self_missing="keep")
     row = merged.where((F.col("archiveversion") == 2) & (F.col("originalid") == 40)).first()
-    assert row.acceptedanswerid == 7  # now an unrelated new id: the original update's behaviour
+    assert row.acceptedanswerid == 7  # a stale id that now names an unrelated post
 
 
 def test_tag_cooccurrence(spark):
