@@ -44,10 +44,12 @@ class Segments:
         sizes = np.array([len(t) for t in texts], np.int64)
         self.offsets = np.cumsum(sizes) - sizes
         letters = _VALUES[np.frombuffer(b"".join(texts), np.uint8)]
-        self.hashes = window_hashes(letters, length)
-        half = length // 2
+        half = -(-length // 2)
         anchors = window_hashes(letters, half)
         del letters
+        # Two halves, which overlap if the length is odd, tell a string apart.
+        apart = length - half
+        self.hashes = mix(anchors[:len(anchors) - apart] * np.uint64(5) + anchors[apart:])
         low = np.uint64(2**32 - 1)
         places = np.arange(len(anchors), dtype=np.uint64)
         at = (_least((anchors & ~low) | places, length - half + 1) & low).astype(np.int64) if len(self.hashes) else places

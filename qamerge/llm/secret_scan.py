@@ -75,9 +75,14 @@ def count_pairs(docs: DataFrame) -> np.ndarray:
     return counts.reshape(2, _N, _N)
 
 
-def log_ratios(counts: np.ndarray, smoothing: float = 2.0) -> np.ndarray:
-    """Log-likelihood ratio, random over ordinary, of each character after each other one."""
-    chance = (counts + smoothing) / (counts + smoothing).sum(axis=2, keepdims=True)
+def log_ratios(counts: np.ndarray, weight: float = 200.0) -> np.ndarray:
+    """Log-likelihood ratio, random over ordinary, of each character after each other one.
+
+    Rare contexts lean on how often the character occurs at all.
+    """
+    alone = counts.sum(axis=1, keepdims=True) + 0.5
+    alone = alone / alone.sum(axis=2, keepdims=True)
+    chance = (counts + weight * alone) / (counts.sum(axis=2, keepdims=True) + weight)
     return np.log(chance[0]) - np.log(chance[1])
 
 
