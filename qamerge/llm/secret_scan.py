@@ -50,6 +50,11 @@ def _split(text: str) -> tuple[list[str], list[tuple[int, int, str]]]:
     return secrets, others
 
 
+def _may_be_random(token: str, least: int = 20) -> bool:
+    """Long tokens with digits are judged; all others count as ordinary."""
+    return len(token) >= least and any(map(str.isdigit, token))
+
+
 def count_pairs(docs: DataFrame) -> np.ndarray:
     """How often each character follows each other one in secrets (0) and ordinary tokens (1), over all texts."""
 
@@ -58,7 +63,7 @@ def count_pairs(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch["text"].to_pylist():
                 secrets, others = _split(text or "")
-                for k, tokens in enumerate((secrets, [t for _, _, t in others])):
+                for k, tokens in enumerate((secrets, [t for _, _, t in others if not _may_be_random(t)])):
                     if tokens:
                         data = np.frombuffer("\n".join(tokens).encode(), np.uint8)
                         pairs = _CODE[data[:-1]] * _N + _CODE[data[1:]]
@@ -86,12 +91,12 @@ def log_ratios(counts: np.ndarray, weight: float = 200.0) -> np.ndarray:
     return np.log(chance[0]) - np.log(chance[1])
 
 
-def find_secrets(text: str | None, ratios: np.ndarray, margin: float = 1.0, least: int = 20) -> list[tuple[int, int, int]]:
-    """All secret spans: known formats, and tokens of ``least`` characters with ``margin`` nats for each of them."""
+def find_secrets(text: str | None, ratios: np.ndarray, margin: float = 1.0) -> list[tuple[int, int, int]]:
+    """All secret spans: known formats, and long tokens that look random by ``margin`` nats a character."""
     text = text or ""
     found = known_secrets(text)
     for start, end, token in _split(text)[1]:
-        if end - start >= least and any(map(str.isdigit, token)):
+        if _may_be_random(token):
             code = _CODE[np.frombuffer(token.encode(), np.uint8)]
             if ratios[code[:-1], code[1:]].mean() > margin:
                 found.append((start, 3, end))
