@@ -76,6 +76,7 @@ def pagerank(edges: DataFrame, group: str = "g", damping: float = 0.85, tol: flo
     edges = _cut(edges.join(out_deg.withColumnRenamed("node", "src"), [group, "src"]), 0)
     ranks = nodes.join(sizes, group).select(group, "node", "deg", "n", (F.lit(1.0) / F.col("n")).alias("rank"))
     ranks = _cut(ranks, 0)
+    cached = None
     for i in range(1, max_iterations + 1):
         contrib = (edges.join(ranks.select(group, F.col("node").alias("src"), "rank"), [group, "src"])
                    .groupBy(group, F.col("dst").alias("node"))
@@ -90,11 +91,17 @@ def pagerank(edges: DataFrame, group: str = "g", damping: float = 0.85, tol: flo
                        F.col("rank").alias("old")))
         new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.cache()
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("d")).first()["d"]
-        previous, ranks = ranks, new.drop("old")
-        if previous.is_cached:
-            previous.unpersist()
+        ranks = new.drop("old")
+        if cached is not None:
+            cached.unpersist()
+        cached = new if i % CHECKPOINT_EVERY else None
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError("page ranks did not settle")
+    if cached is not None:
+        ranks = ranks.checkpoint()
+        cached.unpersist()
     return ranks.select(group, "node", "rank")
 
 

@@ -19,6 +19,7 @@ the per-table report.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,17 +89,31 @@ class LoadResult:
     attempt: str
 
 
-def build_key_maps(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Publish the users and posts key maps and return them read back from storage."""
+def build_key_maps(spark: SparkSession, sf_dir: str, out_dir: str, resume: bool = False) -> dict[str, DataFrame]:
+    """Publish the users and posts key maps and return them read back from storage.
+
+    Maps that are already there are used again only with ``resume``; see
+    ``maps_cover_keys`` for whether they still fit the export.
+    """
     maps = {}
     for key, spec in (("users", USERS), ("posts", POSTS)):
         name = KEYMAP_TABLES[key]
-        if publication(spark, out_dir, name) is None:
+        if not resume or publication(spark, out_dir, name) is None:
             publish(key_map(read_raw(spark, sf_dir, spec.raw)), out_dir, name)
         maps[key] = read_published(spark, out_dir, name)
     return maps
 
 
+def maps_cover_keys(spark: SparkSession, sf_dir: str, maps: dict[str, DataFrame]) -> bool:
+    """Whether every user and post of the export has an id in the maps."""
+    for key, spec in (("users", USERS), ("posts", POSTS)):
+        known = maps[key].select("archiveversion", "originalid")
+        keys = key_map(read_raw(spark, sf_dir, spec.raw)).select("archiveversion", "originalid")
+        if keys.join(known, ["archiveversion", "originalid"], "left_anti").limit(1).count():
+            return False
+    return True
+
+
 def load_table(spark: SparkSession, sf_dir: str, out_dir: str, key: str, maps: dict[str, DataFrame],
                self_missing: str = "null", null_values: dict[str, list] | None = None,
                layout: dict | None = None) -> LoadResult:
@@ -146,27 +161,32 @@ def migrate(spark: SparkSession, sf_dir: str, out_dir: str, resume: bool = False
 
     With ``resume=True`` tables that already have a completed publication in
     ``out_dir`` are reused; anything else, including a table whose write was
-    interrupted, is redone from scratch into a new attempt.  Without it every
+    interrupted, is redone from scratch into a new attempt.  If the export has
+    gained users or posts since, ids are given anew and all tables are redone.  Without it every
     table is rewritten and republished, which replaces earlier output.
     One table's failure does not stop the others; it is reported as failed.
     """
     from qamerge.plans.validate import validate_tables
 
-    maps = build_key_maps(spark, sf_dir, out_dir)
+    maps = build_key_maps(spark, sf_dir, out_dir, resume)
+    if resume and not maps_cover_keys(spark, sf_dir, maps):
+        resume, maps = False, build_key_maps(spark, sf_dir, out_dir)
     report = []
     for key in LOAD_ORDER:
         spec = TABLES[key]
-        rows_read = read_raw(spark, sf_dir, spec.raw).count()
-        pub = publication(spark, out_dir, key) if resume else None
-        if pub is not None and "rows_written" in pub["info"]:
-            report.append((key, rows_read, int(pub["info"]["rows_written"]),
-                           int(pub["info"]["orphan_references"]), "ok"))
-            continue
+        rows_read = 0
         try:
+            rows_read = read_raw(spark, sf_dir, spec.raw).count()
+            pub = publication(spark, out_dir, key) if resume else None
+            if pub is not None and "rows_written" in pub["info"]:
+                report.append((key, rows_read, int(pub["info"]["rows_written"]),
+                               int(pub["info"]["orphan_references"]), "ok"))
+                continue
             res = load_table(spark, sf_dir, out_dir, key, maps,
                              null_values=(null_values or {}).get(key))
             report.append((key, rows_read, res.rows_written, res.orphan_references, "ok"))
         except Exception:  # a failed table is reported, the others still load
+            logging.getLogger(__name__).exception("loading %s failed", key)
             report.append((key, rows_read, 0, 0, "failed"))
     tables = {key: read_published(spark, out_dir, key) for key, *_rest, status in report if status == "ok"}
     violations = validate_tables(tables)

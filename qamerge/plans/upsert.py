@@ -25,8 +25,9 @@ from qamerge.sources.published import _stamp, publication, publish_attempt
 from qamerge.sources.raw import read_raw
 
 KEY = ["archiveversion", "originalid"]
-VALUE_COLS = ["posttypeid", "creationdate", "score", "lastactivitydate", "title", "tags", "body",
-              "owneruserid", "parentid", "acceptedanswerid", "answercount", "commentcount"]
+VALUE_COLS = ["posttypeid", "acceptedanswerid", "parentid", "creationdate", "score", "viewcount", "body", "owneruserid",
+              "ownerdisplayname", "lasteditoruserid", "lasteditordisplayname", "lasteditdate", "lastactivitydate", "title",
+              "tags", "answercount", "commentcount", "favoritecount", "closeddate", "communityowneddate", "contentlicense"]
 
 
 def _bucket(n: int) -> F.Column:

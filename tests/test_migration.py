@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from qamerge.plans.migrate import LOAD_ORDER, migrate
+from qamerge.plans.migrate import LOAD_ORDER, load_one, migrate
 from qamerge.sources.published import publication, read_published, write_attempt
 from qamerge.sources.raw import read_raw
 
@@ -39,3 +39,12 @@ def test_rerun_and_restart_give_the_tables_of_one_run(spark, sf0001):
     pk = violations.where(F.col("check_kind") == "primary_key").agg(F.sum("violations")).first()[0]
     assert fk == 0 and pk == 0
     assert publication(spark, first, "keymap_posts") is not None
+
+
+def test_a_grown_export_loads_into_the_same_folder(spark, sf0001):
+    part, out = tempfile.mkdtemp(prefix="qamerge-part-"), tempfile.mkdtemp(prefix="qamerge-grown-")
+    for table in ("qa_users", "qa_posts"):
+        read_raw(spark, sf0001, table).where("ArchiveVersion = 1").write.parquet(f"{part}/{table}.parquet")
+    keys = lambda folder: read_raw(spark, folder, "qa_users").select("ArchiveVersion", "Id").distinct().count()
+    assert load_one(spark, part, "users", out).count() == keys(part)
+    assert load_one(spark, sf0001, "users", out).count() == keys(sf0001) > keys(part)
