@@ -13,8 +13,8 @@
 * ``answer_latency_regression``: a least-squares line of latency against the
   log of the responder's reputation per pair.
 
-Plan shape: questions are filtered at the scan (``PushedFilters`` carries the
-type and not-null predicates), joined once to their accepted answer and its
+Plan shape: the current version of each post is picked first, because a later
+version may change its type or tags; questions are then filtered, joined once to their accepted answer and its
 author, and only then fanned out over the pair list.  The pair list is at most
 ``top_n`` rows, so it is the only side that is broadcast; the tag containment
 join becomes an equi-join on exploded tokens instead of a nested loop.
