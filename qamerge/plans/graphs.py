@@ -48,7 +48,7 @@ def user_interaction_components(posts: DataFrame) -> DataFrame:
                           & F.col("ParentId").isNotNull()).select(
         F.col("ArchiveVersion").alias("archiveversion"), F.col("ParentId").alias("qid"),
         F.col("OwnerUserId").alias("src"))
-    askers = posts.where(F.col("OwnerUserId").isNotNull()).select(
+    askers = posts.where((F.col("PostTypeId") == 1) & F.col("OwnerUserId").isNotNull()).select(
         F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("qid"), F.col("OwnerUserId").alias("dst"))
     edges = (answers.join(askers, ["archiveversion", "qid"]).where(F.col("src") != F.col("dst"))
              .select("archiveversion", "src", "dst").distinct())
