@@ -13,11 +13,15 @@
 * ``answer_latency_regression``: a least-squares line of latency against the
   log of the responder's reputation per pair.
 
-Plan shape: the current version of each post is picked first, because a later
-version may change its type or tags; questions are then filtered, joined once to their accepted answer and its
-author, and only then fanned out over the pair list.  The pair list is at most
-``top_n`` rows, so it is the only side that is broadcast; the tag containment
-join becomes an equi-join on exploded tokens instead of a nested loop.
+All functions take every exported version of posts and users and use the
+current one.
+
+Plan shape: the type, accepted-answer and tag filters are pushed into a first
+scan that finds candidate questions; only their versions, and those of their
+accepted answers and authors, are ranked.  Questions are joined once to answer
+and author and only then fanned out over the pair list.  The pair list is at
+most ``top_n`` rows, so it is the only side that is always broadcast; the tag
+containment join becomes an equi-join on exploded tokens instead of a nested loop.
 """
 
 from __future__ import annotations
@@ -26,17 +30,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qamerge.functions import (clamp_non_negative, has_tag, hours_between, raw_tag_tokens,
-                               round_half_away, safe_correlation, tag_token_count)
-from qamerge.sources.raw import current_posts, current_users
+                               round_half_away, safe_correlation, tag_token_count, text_preview)
+from qamerge.model import CURRENT_ROW_ORDER
+from qamerge.sources.raw import current_matches, join_current, read_raw, version_order
 
 DEFAULT_TAG = "postgresql"
 EXCLUDED_TOKENS = ["", " ", "  "]
+QUESTION = ["archiveversion", "question_id"]
 
 
 def answered_questions(posts: DataFrame, tag: str) -> DataFrame:
     """Questions with an accepted answer id (the answer need not exist) carrying ``tag``."""
-    return posts.where((F.col("PostTypeId") == 1) & F.col("AcceptedAnswerId").isNotNull()
-                       & has_tag("Tags", tag))
+    wanted = (F.col("PostTypeId") == 1) & F.col("AcceptedAnswerId").isNotNull() & has_tag("Tags", tag)
+    return current_matches(posts, wanted, CURRENT_ROW_ORDER["qa_posts"])
+
+
+def _with_accepted_answer(questions: DataFrame, posts: DataFrame, **columns: str) -> DataFrame:
+    """Join questions to their accepted answers; ``columns`` maps new names to columns of the answer."""
+    versions = posts.select(
+        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("answer_id"),
+        version_order(CURRENT_ROW_ORDER["qa_posts"]).alias("_order"), F.col("PostTypeId").alias("_type"),
+        *[F.col(c).alias(name) for name, c in columns.items()])
+    return (join_current(questions, versions, ["archiveversion", "answer_id"], QUESTION)
+            .where(F.col("_type") == 2).drop("_type"))
+
+
+def _with_author(answers: DataFrame, users: DataFrame, **columns: str) -> DataFrame:
+    """Join answers to their authors; ``columns`` maps new names to columns of the user."""
+    versions = users.select(
+        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("owneruserid"),
+        version_order(CURRENT_ROW_ORDER["qa_users"]).alias("_order"),
+        *[F.col(c).alias(name) for name, c in columns.items()])
+    return join_current(answers, versions, ["archiveversion", "owneruserid"], QUESTION)
 
 
 def tag_cooccurrence(posts: DataFrame, tag: str = DEFAULT_TAG, top_n: int = 50) -> DataFrame:
@@ -60,13 +85,8 @@ def _latency_rows(posts: DataFrame, users: DataFrame, tag: str) -> DataFrame:
         F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
         F.col("AcceptedAnswerId").alias("answer_id"), F.col("CreationDate").alias("q_date"),
         F.col("Tags").alias("tags"))
-    a = posts.where(F.col("PostTypeId") == 2).select(
-        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("answer_id"),
-        F.col("OwnerUserId").alias("owneruserid"), F.col("CreationDate").alias("a_date"))
-    u = users.select(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("owneruserid"),
-                     F.col("Reputation").alias("reputation"))
-    return (q.join(a, ["archiveversion", "answer_id"], "inner")
-            .join(u, ["archiveversion", "owneruserid"], "inner")
+    answered = _with_accepted_answer(q, posts, owneruserid="OwnerUserId", a_date="CreationDate")
+    return (_with_author(answered, users, reputation="Reputation")
             .withColumn("hours_to_answer", clamp_non_negative(hours_between("q_date", "a_date")))
             .withColumn("tag_rows", tag_token_count("tags")))
 
@@ -164,53 +184,63 @@ def lowest_scored_accepted_answers(posts: DataFrame, users: DataFrame, tag: str
 
     ``orderBy`` directly followed by ``limit`` plans as a top-N
     (``TakeOrderedAndProject``): each task keeps ``limit`` rows, never a sort
-    of the whole input.
+    of the whole input.  Answers are chosen without their bodies, which are
+    then looked up for the chosen ones alone.
     """
-    from qamerge.functions import text_preview
-
     q = answered_questions(posts, tag).select(
         F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
         F.col("AcceptedAnswerId").alias("answer_id"))
-    a = posts.where(F.col("PostTypeId") == 2).select(
-        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("answer_id"),
-        F.col("Score").alias("score"), F.col("OwnerUserId").alias("owneruserid"),
-        F.col("CreationDate").alias("answer_date"), F.col("Body").alias("body"))
-    u = users.select(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("owneruserid"),
-                     F.col("DisplayName").alias("user_name"), F.col("Reputation").alias("reputation"))
-    joined = (q.join(a, ["archiveversion", "answer_id"], "inner")
-              .join(u, ["archiveversion", "owneruserid"], "inner"))
-    return (joined.orderBy(F.col("score").asc(), "archiveversion", "answer_id", "question_id")
-            .limit(limit)
+    answered = _with_accepted_answer(q, posts, score="Score", owneruserid="OwnerUserId", answer_date="CreationDate")
+    authored = _with_author(answered, users, user_name="DisplayName", reputation="Reputation")
+    order = ["score", "archiveversion", "answer_id", "question_id"]
+    chosen = authored.orderBy(*order).limit(limit)
+    # At most ``limit`` rows are broadcast.
+    previewed = _with_accepted_answer(F.broadcast(chosen), posts, body="Body")
+    return (previewed.orderBy(*order).limit(limit)
             .select("archiveversion", "answer_id", "score", "user_name", "reputation", "answer_date",
                     "question_id", text_preview("body", preview_chars).alias("body_preview")))
 
 
+def tag_pair_responders(posts: DataFrame, users: DataFrame, tag: str = DEFAULT_TAG, top_n: int = 50,
+                        min_count: int = 5) -> DataFrame:
+    """Per tag pair of the reputation report, its questions and how many different users answered them."""
+    return (answer_latency(posts, users, tag, top_n).groupBy("tag1", "tag2")
+            .agg(F.count(F.lit(1)).alias("questions"),
+                 F.count_distinct("archiveversion", "owneruserid").alias("unique_responders"),
+                 F.sum("tag_rows").alias("_rows"))
+            .where(F.col("_rows") >= min_count).drop("_rows"))
+
+
 # Jobs over a folder of raw tables.
 
 def tag_cooccurrence_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return tag_cooccurrence(current_posts(spark, sf_dir))
+    return tag_cooccurrence(read_raw(spark, sf_dir, "qa_posts"))
 
 
 def answer_latency_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return answer_latency(current_posts(spark, sf_dir), current_users(spark, sf_dir))
+    return answer_latency(read_raw(spark, sf_dir, "qa_posts"), read_raw(spark, sf_dir, "qa_users"))
 
 
 def tag_pair_reputation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return tag_pair_reputation(current_posts(spark, sf_dir), current_users(spark, sf_dir))
+    return tag_pair_reputation(read_raw(spark, sf_dir, "qa_posts"), read_raw(spark, sf_dir, "qa_users"))
 
 
 def tag_pair_reputation_by_question_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return tag_pair_reputation(current_posts(spark, sf_dir), current_users(spark, sf_dir),
+    return tag_pair_reputation(read_raw(spark, sf_dir, "qa_posts"), read_raw(spark, sf_dir, "qa_users"),
                                weighting="question")
 
 
 def approx_tag_pair_reputation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return approx_tag_pair_reputation(current_posts(spark, sf_dir), current_users(spark, sf_dir))
+    return approx_tag_pair_reputation(read_raw(spark, sf_dir, "qa_posts"), read_raw(spark, sf_dir, "qa_users"))
 
 
 def answer_latency_regression_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return answer_latency_regression(current_posts(spark, sf_dir), current_users(spark, sf_dir))
+    return answer_latency_regression(read_raw(spark, sf_dir, "qa_posts"), read_raw(spark, sf_dir, "qa_users"))
 
 
 def lowest_scored_accepted_answers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return lowest_scored_accepted_answers(current_posts(spark, sf_dir), current_users(spark, sf_dir))
+    return lowest_scored_accepted_answers(read_raw(spark, sf_dir, "qa_posts"), read_raw(spark, sf_dir, "qa_users"))
+
+
+def tag_pair_responders_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return tag_pair_responders(read_raw(spark, sf_dir, "qa_posts"), read_raw(spark, sf_dir, "qa_users"))

@@ -8,7 +8,7 @@ row per key so that later joins never fan out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qamerge.model import CURRENT_ROW_ORDER
@@ -37,6 +37,34 @@ def current_rows(df: DataFrame, order: tuple[str, ...], key: list[str] = KEY) ->
               .drop("_version"))
 
 
+def current_matches(df: DataFrame, condition: Column, order: tuple[str, ...], key: list[str] = KEY) -> DataFrame:
+    """Current rows that meet ``condition``, without sorting out the versions of every other key.
+
+    A first scan, which the condition is pushed into, finds the keys with any
+    version that meets it.  All versions of those keys are then read, because
+    a later one may no longer meet it, and the current one is checked again.
+    """
+    candidates = df.where(condition).select(*key)
+    return current_rows(df.join(candidates, key, "left_semi"), order, key).where(condition)
+
+
+def version_order(order: tuple[str, ...]) -> Column:
+    """The columns that rank the versions of a row as one comparable value (nulls lowest)."""
+    return F.struct(*order)
+
+
+def join_current(left: DataFrame, versions: DataFrame, on: list[str], left_key: list[str]) -> DataFrame:
+    """Join each row of ``left`` to the current one of the matching ``versions``.
+
+    ``versions`` has the columns ``on``, its ``version_order`` as ``_order``
+    and others; ``left_key`` is unique in ``left``.  Only versions that match
+    are compared, so the rest of the table is never shuffled to rank it.
+    """
+    w = Window.partitionBy(*dict.fromkeys(on + left_key)).orderBy(F.col("_order").desc())
+    return (left.join(versions, on).withColumn("_version", F.row_number().over(w))
+            .where(F.col("_version") == 1).drop("_version", "_order"))
+
+
 def distinct_keys(df: DataFrame, key: list[str] = KEY) -> DataFrame:
     """One row per natural key of a table whose repeated keys are exact copies."""
     return df.dropDuplicates(key)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from qamerge.plans import activity, quality, tag_pairs, tag_stats
 
 
@@ -9,17 +11,26 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_q1_has_no_nested_loop_and_prunes_the_body(spark, sf001):
-    df = tag_pairs.tag_pair_reputation_job(spark, sf001)
-    plan = _plan(df)
-    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
-    assert "PushedFilters" in plan
-    scans = [line for line in plan.splitlines() if "ReadSchema" in line and "Id:bigint,ArchiveVersion" in line]
-    assert scans and all("Body" not in line for line in scans)
+def _explained(df) -> str:
+    """The formatted plan, with every scan's filters and columns."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_question_filters_reach_the_scan(spark, sf001):
+    for job in (tag_pairs.tag_pair_reputation_job, tag_pairs.lowest_scored_accepted_answers_job):
+        df = job(spark, sf001)
+        assert "NestedLoop" not in _plan(df) and "CartesianProduct" not in _plan(df)
+        filters = re.findall(r"PushedFilters: (.*)", _explained(df))
+        assert any("EqualTo(PostTypeId,1)" in f and "IsNotNull(AcceptedAnswerId)" in f
+                   and "StringContains(Tags,|postgresql|)" in f for f in filters)
 
 
-def test_q2_is_a_top_n(spark, sf001):
-    assert "TakeOrderedAndProject" in _plan(tag_pairs.lowest_scored_accepted_answers_job(spark, sf001))
+def test_bodies_are_read_only_for_the_chosen_answers(spark, sf001):
+    schemas = lambda job: re.findall(r"ReadSchema: (.*)", _explained(job(spark, sf001)))
+    assert sum("Body" in s for s in schemas(tag_pairs.tag_pair_reputation_job)) == 0
+    q2 = tag_pairs.lowest_scored_accepted_answers_job
+    assert sum("Body" in s for s in schemas(q2)) == 1
+    assert "TakeOrderedAndProject" in _plan(q2(spark, sf001))
 
 
 def test_no_python_evaluation_in_the_analytics(spark, sf001):
