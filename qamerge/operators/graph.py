@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from qamerge.session import shared_dir
 
 CHECKPOINT_EVERY = 4
+SMALLEST_GAIN = 1e-9  # above the rounding error of sums taken in different orders
 
 
 def _cut(df: DataFrame, i: int) -> DataFrame:
@@ -105,28 +106,29 @@ def pagerank(edges: DataFrame, group: str = "g", damping: float = 0.85, tol: flo
     return ranks.select(group, "node", "rank")
 
 
-def label_propagation(weighted: DataFrame, iterations: int = 20) -> DataFrame:
+def label_propagation(weighted: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """Communities of a weighted undirected graph by label propagation.
 
-    ``weighted`` has (src, dst, weight).  Each round every node adopts the
-    label with the largest total edge weight among its neighbours (ties by
-    the smaller label); rounds stop when no label changes or after
-    ``iterations`` rounds.
+    ``weighted`` has (src, dst, weight).  A node wants the label with the
+    largest total edge weight among its neighbours (ties by the smaller
+    label) if that beats its own label.  In each round about half of the
+    nodes, chosen by a hash of node and round, may switch; two neighbours that
+    would swap labels for ever soon fall into different halves.  Rounds end
+    when no node at all would gain from switching.
     """
     both = (weighted.select(F.col("src").alias("node"), F.col("dst").alias("nbr"), "weight")
             .unionByName(weighted.select(F.col("dst").alias("node"), F.col("src").alias("nbr"), "weight")))
     both = _cut(both, 0)
     labels = _cut(both.select("node").distinct().withColumn("label", F.col("node")), 0)
-    for i in range(1, iterations + 1):
+    for i in range(max_iterations):
         scores = (both.join(labels.select(F.col("node").alias("nbr"), F.col("label").alias("cand")), "nbr")
                   .groupBy("node", "cand").agg(F.sum("weight").alias("score")))
-        best = scores.groupBy("node").agg(
-            F.min_by(F.col("cand"), F.struct(-F.col("score"), F.col("cand"))).alias("best"))
-        new = (labels.join(best, "node", "left")
-               .select("node", F.coalesce("best", "label").alias("label"), F.col("label").alias("old")))
-        new = new.checkpoint(eager=True)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.drop("old")
-        if not changed:
-            break
-    return labels
+        own = F.coalesce(F.max(F.when(F.col("cand") == F.col("label"), F.col("score"))), F.lit(0.0))
+        wishes = (scores.join(labels, "node").groupBy("node", "label")
+                  .agg(F.min_by("cand", F.struct(-F.col("score"), F.col("cand"))).alias("best"),
+                       (F.max("score") - own > SMALLEST_GAIN).alias("gains")).checkpoint(eager=True))
+        if wishes.where("gains").isEmpty():
+            return labels
+        moves = F.col("gains") & (F.pmod(F.xxhash64("node", F.lit(i)), F.lit(2)) == 0)
+        labels = wishes.select("node", F.when(moves, F.col("best")).otherwise(F.col("label")).alias("label"))
+    raise RuntimeError("communities did not settle")

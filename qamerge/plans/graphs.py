@@ -55,7 +55,7 @@ def user_interaction_components(posts: DataFrame) -> DataFrame:
     return _components(edges, "user_id", "component_id", "component_size")
 
 
-def tag_communities(posts: DataFrame, iterations: int = 20) -> DataFrame:
+def tag_communities(posts: DataFrame) -> DataFrame:
     """Tag communities by weighted label propagation over tag co-occurrence.
 
     Edges are weighted by the Jaccard similarity of the two tags' question
@@ -66,7 +66,7 @@ def tag_communities(posts: DataFrame, iterations: int = 20) -> DataFrame:
     """
     pairs = tag_jaccard_similarity(posts).select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"),
                                                  F.col("jaccard").alias("weight"))
-    labels = label_propagation(pairs, iterations)
+    labels = label_propagation(pairs)
     strength = (pairs.select(F.col("src").alias("tag"), "weight")
                 .unionByName(pairs.select(F.col("dst").alias("tag"), "weight"))
                 .groupBy("tag").agg(F.sum("weight").alias("weight")))

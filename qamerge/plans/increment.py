@@ -29,18 +29,24 @@ from qamerge.sources.xml_dump import parse_dump, quarantine
 INCREMENT_TABLES = ["users", "posts", "badges", "comments", "votes"]
 
 
-def typed_dump_rows(lines: DataFrame, key: str) -> DataFrame:
-    """Parsed and typed rows of one table from dump lines, under the declared field names.
+def one_element_per_key(typed: DataFrame, key: str, keep: str) -> DataFrame:
+    """Typed elements of one table under the declared field names.
 
-    A key repeated within an archive keeps its last element in file order.
+    Of a key repeated within an archive, the ``"first"`` or ``"last"`` element in file order is kept.
     """
     spec = TABLES[key]
-    typed = conform_types(parse_dump(lines, spec.name), spec.name)
     cols = [F.col("archiveversion").alias("ArchiveVersion"), F.col("originalid").alias("Id")]
     cols += [F.col(spec.column(n).lower).alias(n) for n in spec.xml_field_order if n != "Id"]
-    w = Window.partitionBy("archiveversion", "originalid").orderBy(F.col("line_no").desc())
-    latest = typed.where(F.col("originalid").isNotNull()).withColumn("_r", F.row_number().over(w))
-    return latest.where(F.col("_r") == 1).select(*cols)
+    position = F.col("line_no").asc() if keep == "first" else F.col("line_no").desc()
+    w = Window.partitionBy("archiveversion", "originalid").orderBy(position)
+    ranked = typed.where(F.col("originalid").isNotNull()).withColumn("_r", F.row_number().over(w))
+    return ranked.where(F.col("_r") == 1).select(*cols)
+
+
+def typed_dump_rows(lines: DataFrame, key: str) -> DataFrame:
+    """Parsed and typed rows of one table from dump lines; a repeated key keeps its last element."""
+    name = TABLES[key].name
+    return one_element_per_key(conform_types(parse_dump(lines, name), name), key, keep="last")
 
 
 def _next_id(table: DataFrame) -> F.Column:

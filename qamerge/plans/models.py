@@ -90,7 +90,8 @@ def accepted_answer_model(posts: DataFrame, users: DataFrame) -> DataFrame:
     return scored.select(*QKEY, vector_to_array("probability")[1].alias("probability"))
 
 
-TOKEN_PATTERN = r"[a-z][a-z0-9+#.\-]{1,30}"
+# Words of any script and length, with inner dots and hyphens and closing signs: "c", "c++", "node.js".
+TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}_]+(?:[.\-][\p{L}\p{M}\p{N}_]+)*[+#]*"
 
 
 def question_words(posts: DataFrame) -> DataFrame:
@@ -101,13 +102,13 @@ def question_words(posts: DataFrame) -> DataFrame:
                     F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0))).alias("word")))
 
 
-def tag_suggestion(posts: DataFrame, k: int = 5, min_pair: int = 2) -> DataFrame:
+def tag_suggestion(posts: DataFrame, k: int = 5) -> DataFrame:
     """Suggest ``k`` tags per held-out question from the words of its title and body.
 
     Training counts, over tagged training questions, how often each word
     occurs with each tag.  A (word, tag) pair scores its pointwise mutual
-    information, kept when positive and seen at least ``min_pair`` times.  A
-    question's tag score is the tag's log prior frequency plus the mean over
+    information where positive, discounted by n / (n + 1) for a pair seen n
+    times.  A question's tag score is the tag's log prior frequency plus the mean over
     its words; the top ``k`` are returned with whether the question actually
     carries the tag.
     """
@@ -120,12 +121,11 @@ def tag_suggestion(posts: DataFrame, k: int = 5, min_pair: int = 2) -> DataFrame
     tag_n = train_tags.groupBy("tag").agg(F.count(F.lit(1)).alias("tag_n"))
     word_n = (train_words.join(train_tags.select(*QKEY).distinct(), QKEY, "left_semi")
               .groupBy("word").agg(F.count(F.lit(1)).alias("word_n")))
-    pair_n = (train_words.join(train_tags, QKEY).groupBy("word", "tag").agg(F.count(F.lit(1)).alias("pair_n"))
-              .where(F.col("pair_n") >= min_pair))
+    pair_n = (train_words.join(train_tags, QKEY).groupBy("word", "tag").agg(F.count(F.lit(1)).alias("pair_n")))
     weights = (pair_n.join(word_n, "word").join(tag_n, "tag").withColumn("_one", F.lit(1))
                .join(F.broadcast(n), "_one")  # one row
-               .select("word", "tag", F.log(F.col("pair_n") * F.col("n") / (F.col("word_n") * F.col("tag_n")))
-                       .alias("w"))
+               .select("word", "tag", (F.log(F.col("pair_n") * F.col("n") / (F.col("word_n") * F.col("tag_n")))
+                                       * F.col("pair_n") / (F.col("pair_n") + 1)).alias("w"))
                .where(F.col("w") > 0))
     prior = (tag_n.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one")
              .select("tag", F.log(F.col("tag_n") / F.col("n")).alias("prior")))

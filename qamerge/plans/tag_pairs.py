@@ -26,13 +26,13 @@ containment join becomes an equi-join on exploded tokens instead of a nested loo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qamerge.functions import (clamp_non_negative, has_tag, hours_between, raw_tag_tokens,
                                round_half_away, safe_correlation, tag_token_count, text_preview)
 from qamerge.model import CURRENT_ROW_ORDER
-from qamerge.sources.raw import current_matches, join_current, read_raw, version_order
+from qamerge.sources.raw import current_matches, first_of, read_raw, version_order
 
 DEFAULT_TAG = "postgresql"
 EXCLUDED_TOKENS = ["", " ", "  "]
@@ -45,23 +45,28 @@ def answered_questions(posts: DataFrame, tag: str) -> DataFrame:
     return current_matches(posts, wanted, CURRENT_ROW_ORDER["qa_posts"])
 
 
-def _with_accepted_answer(questions: DataFrame, posts: DataFrame, **columns: str) -> DataFrame:
-    """Join questions to their accepted answers; ``columns`` maps new names to columns of the answer."""
-    versions = posts.select(
-        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("answer_id"),
-        version_order(CURRENT_ROW_ORDER["qa_posts"]).alias("_order"), F.col("PostTypeId").alias("_type"),
-        *[F.col(c).alias(name) for name, c in columns.items()])
-    return (join_current(questions, versions, ["archiveversion", "answer_id"], QUESTION)
-            .where(F.col("_type") == 2).drop("_type"))
+def _with_answer_and_author(questions: DataFrame, posts: DataFrame, users: DataFrame, answer: list[Column],
+                            author: list[Column]) -> DataFrame:
+    """Join questions to their accepted answers and the authors of those, where both exist.
 
+    ``answer`` and ``author`` are the columns wanted of each.
 
-def _with_author(answers: DataFrame, users: DataFrame, **columns: str) -> DataFrame:
-    """Join answers to their authors; ``columns`` maps new names to columns of the user."""
-    versions = users.select(
+    One ranking per question picks the current answer first, then the current
+    version of its author.  Versions without an author take part in it, so an
+    outdated version never stands in for a current one whose author is missing.
+    """
+    profiles = users.select(
         F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("owneruserid"),
-        version_order(CURRENT_ROW_ORDER["qa_users"]).alias("_order"),
-        *[F.col(c).alias(name) for name, c in columns.items()])
-    return join_current(answers, versions, ["archiveversion", "owneruserid"], QUESTION)
+        version_order(CURRENT_ROW_ORDER["qa_users"]).alias("_author"),
+        *author)
+    answers = posts.select(
+        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("answer_id"),
+        version_order(CURRENT_ROW_ORDER["qa_posts"]).alias("_answer"), F.col("PostTypeId").alias("_type"),
+        F.col("OwnerUserId").alias("owneruserid"), *answer)
+    versions = (questions.join(answers, ["archiveversion", "answer_id"])
+                .join(profiles, ["archiveversion", "owneruserid"], "left"))
+    return (first_of(versions, QUESTION, ["_answer", "_author"])
+            .where((F.col("_type") == 2) & F.col("_author").isNotNull()).drop("_type", "_answer", "_author"))
 
 
 def tag_cooccurrence(posts: DataFrame, tag: str = DEFAULT_TAG, top_n: int = 50) -> DataFrame:
@@ -85,8 +90,8 @@ def _latency_rows(posts: DataFrame, users: DataFrame, tag: str) -> DataFrame:
         F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
         F.col("AcceptedAnswerId").alias("answer_id"), F.col("CreationDate").alias("q_date"),
         F.col("Tags").alias("tags"))
-    answered = _with_accepted_answer(q, posts, owneruserid="OwnerUserId", a_date="CreationDate")
-    return (_with_author(answered, users, reputation="Reputation")
+    return (_with_answer_and_author(q, posts, users, [F.col("CreationDate").alias("a_date")],
+                                    [F.col("Reputation").alias("reputation")])
             .withColumn("hours_to_answer", clamp_non_negative(hours_between("q_date", "a_date")))
             .withColumn("tag_rows", tag_token_count("tags")))
 
@@ -184,21 +189,21 @@ def lowest_scored_accepted_answers(posts: DataFrame, users: DataFrame, tag: str
 
     ``orderBy`` directly followed by ``limit`` plans as a top-N
     (``TakeOrderedAndProject``): each task keeps ``limit`` rows, never a sort
-    of the whole input.  Answers are chosen without their bodies, which are
-    then looked up for the chosen ones alone.
+    of the whole input.  Bodies are cut to their previews as they are read,
+    so no shuffle carries a whole body.
     """
     q = answered_questions(posts, tag).select(
         F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
         F.col("AcceptedAnswerId").alias("answer_id"))
-    answered = _with_accepted_answer(q, posts, score="Score", owneruserid="OwnerUserId", answer_date="CreationDate")
-    authored = _with_author(answered, users, user_name="DisplayName", reputation="Reputation")
-    order = ["score", "archiveversion", "answer_id", "question_id"]
-    chosen = authored.orderBy(*order).limit(limit)
-    # At most ``limit`` rows are broadcast.
-    previewed = _with_accepted_answer(F.broadcast(chosen), posts, body="Body")
-    return (previewed.orderBy(*order).limit(limit)
+    joined = _with_answer_and_author(
+        q, posts, users,
+        [F.col("Score").alias("score"), F.col("CreationDate").alias("answer_date"),
+         text_preview("Body", preview_chars).alias("body_preview")],
+        [F.col("DisplayName").alias("user_name"), F.col("Reputation").alias("reputation")])
+    return (joined.orderBy(F.col("score").asc(), "archiveversion", "answer_id", "question_id")
+            .limit(limit)
             .select("archiveversion", "answer_id", "score", "user_name", "reputation", "answer_date",
-                    "question_id", text_preview("body", preview_chars).alias("body_preview")))
+                    "question_id", "body_preview"))
 
 
 def tag_pair_responders(posts: DataFrame, users: DataFrame, tag: str = DEFAULT_TAG, top_n: int = 50,

@@ -126,7 +126,10 @@ def tag_jaccard_similarity(posts: DataFrame) -> DataFrame:
 
 
 def top_answerers_by_tag(posts: DataFrame, k: int = 10) -> DataFrame:
-    """Per tag, the ``k`` users with most accepted answers on questions carrying it."""
+    """Per tag, the ``k`` users with most accepted answers on questions carrying it.
+
+    An answer that several such questions accept counts once.
+    """
     q = questions(posts).where(F.col("AcceptedAnswerId").isNotNull()).select(
         F.col("ArchiveVersion").alias("archiveversion"), F.col("AcceptedAnswerId").alias("answer_id"),
         clean_tag_set("Tags").alias("tags"))
@@ -134,22 +137,19 @@ def top_answerers_by_tag(posts: DataFrame, k: int = 10) -> DataFrame:
         F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("answer_id"),
         F.col("OwnerUserId").alias("user_id"))
     per_user = (q.join(a, ["archiveversion", "answer_id"])
-                .select(F.explode("tags").alias("tag"), "archiveversion", "user_id")
+                .select(F.explode("tags").alias("tag"), "archiveversion", "user_id", "answer_id").distinct()
                 .groupBy("tag", "archiveversion", "user_id").agg(F.count(F.lit(1)).alias("accepted")))
     w = Window.partitionBy("tag").orderBy(F.col("accepted").desc(), "archiveversion", "user_id")
     return (per_user.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("tag", F.col("rank").cast("int"), "archiveversion", "user_id", "accepted"))
 
 
-def approx_distinct_responders_by_tag(posts: DataFrame, rsd: float = 0.01,
-                                      exact_below: int = 1000) -> DataFrame:
+def approx_distinct_responders_by_tag(posts: DataFrame, log2_entries: int = 14) -> DataFrame:
     """Estimated distinct responders per tag.
 
-    Large tags are estimated with a HyperLogLog++ sketch (``rsd=0.01``: 1 %
-    relative standard error, a fixed-size register array per tag and task).
-    Tags whose estimate is at most ``exact_below`` are recounted exactly from
-    their distinct (tag, responder) pairs, whose volume that threshold bounds,
-    so small counts are exact instead of carrying the sketch's collision error.
+    A theta sketch keeps at most ``2 ** log2_entries`` hashes per tag and
+    task.  Up to that many responders the count is exact; beyond it the
+    relative standard error is ``2 ** (-log2_entries / 2)`` (0.8 %).
     """
     q = questions(posts).select(F.col("ArchiveVersion").alias("archiveversion"),
                                 F.col("Id").alias("question_id"), clean_tag_set("Tags").alias("tags"))
@@ -158,12 +158,8 @@ def approx_distinct_responders_by_tag(posts: DataFrame, rsd: float = 0.01,
         F.col("OwnerUserId").alias("user_id"))
     rows = (a.join(q, QKEY).select(F.explode("tags").alias("tag"),
                                    F.concat_ws(":", "archiveversion", "user_id").alias("responder")))
-    estimated = rows.groupBy("tag").agg(F.approx_count_distinct("responder", rsd).alias("estimate"))
-    small = estimated.where(F.col("estimate") <= exact_below).select("tag")
-    exact = (rows.join(small, "tag", "left_semi").distinct()
-             .groupBy("tag").agg(F.count(F.lit(1)).alias("exact")))
-    return (estimated.join(exact, "tag", "left")
-            .select("tag", F.coalesce("exact", "estimate").alias("responders")))
+    return rows.groupBy("tag").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("responder", log2_entries)).alias("responders"))
 
 
 def approx_median_latency_by_tag(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -189,13 +185,15 @@ def heavy_hitter_tags(posts: DataFrame, support: float = 0.01, error: float = 0.
     false positives or negatives and each estimate has zero error, within the
     allowed ``error`` of the question total.
     """
-    q = questions(posts)
-    # The question total is a single row; it is attached with a broadcast
-    # equi-join on a constant key.
-    total = q.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
-    counts = (q.select(F.explode(clean_tag_set("Tags")).alias("tag"))
-              .groupBy("tag").agg(F.count(F.lit(1)).alias("questions")).withColumn("_one", F.lit(1)))
-    return (counts.join(F.broadcast(total), "_one")
+    # Each question also counts once under a NULL tag, so one aggregation
+    # gives the total as well; both sides of the join below reuse its output.
+    tags = F.concat(F.coalesce(clean_tag_set("Tags"), F.array().cast("array<string>")),
+                    F.array(F.lit(None).cast("string")))
+    counts = (questions(posts).select(F.explode(tags).alias("tag"))
+              .groupBy("tag").agg(F.count(F.lit(1)).alias("questions"), F.count("tag").alias("_tagged"))
+              .withColumn("_one", F.lit(1)))
+    total = counts.where(F.col("_tagged") == 0).select("_one", F.col("questions").alias("total"))
+    return (counts.where(F.col("_tagged") > 0).join(F.broadcast(total), "_one")
             .where(F.col("questions") >= F.lit(support) * F.col("total"))
             .select("tag", "questions"))
 

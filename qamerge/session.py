@@ -40,12 +40,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set, as in a local test session, a
-    fresh local folder is created and registered as the checkpoint directory.
+    directory).  Only a local session may leave both unset; a fresh local
+    folder is then created and registered as the checkpoint directory.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="qamerge-ckpt-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(configured)

@@ -31,10 +31,7 @@ def current_rows(df: DataFrame, order: tuple[str, ...], key: list[str] = KEY) ->
     natural key, so no group is larger than the number of versions of one
     record.
     """
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return (df.withColumn("_version", F.row_number().over(w))
-              .where(F.col("_version") == 1)
-              .drop("_version"))
+    return first_of(df, key, list(order))
 
 
 def current_matches(df: DataFrame, condition: Column, order: tuple[str, ...], key: list[str] = KEY) -> DataFrame:
@@ -53,16 +50,10 @@ def version_order(order: tuple[str, ...]) -> Column:
     return F.struct(*order)
 
 
-def join_current(left: DataFrame, versions: DataFrame, on: list[str], left_key: list[str]) -> DataFrame:
-    """Join each row of ``left`` to the current one of the matching ``versions``.
-
-    ``versions`` has the columns ``on``, its ``version_order`` as ``_order``
-    and others; ``left_key`` is unique in ``left``.  Only versions that match
-    are compared, so the rest of the table is never shuffled to rank it.
-    """
-    w = Window.partitionBy(*dict.fromkeys(on + left_key)).orderBy(F.col("_order").desc())
-    return (left.join(versions, on).withColumn("_version", F.row_number().over(w))
-            .where(F.col("_version") == 1).drop("_version", "_order"))
+def first_of(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """The row of each ``key`` with the largest ``order`` values, nulls lowest."""
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
 def distinct_keys(df: DataFrame, key: list[str] = KEY) -> DataFrame:

@@ -25,7 +25,7 @@ def test_question_filters_reach_the_scan(spark, sf001):
                    and "StringContains(Tags,|postgresql|)" in f for f in filters)
 
 
-def test_bodies_are_read_only_for_the_chosen_answers(spark, sf001):
+def test_bodies_are_read_once_and_only_for_previews(spark, sf001):
     schemas = lambda job: re.findall(r"ReadSchema: (.*)", _explained(job(spark, sf001)))
     assert sum("Body" in s for s in schemas(tag_pairs.tag_pair_reputation_job)) == 0
     q2 = tag_pairs.lowest_scored_accepted_answers_job

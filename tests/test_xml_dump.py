@@ -8,7 +8,9 @@ import xml_reference
 
 from qamerge.model import BY_DECLARED_NAME
 from qamerge.plans.dump_ingest import conform_types
-from qamerge.sources.xml_dump import parse_dump, quarantine
+from qamerge.plans.xml_migration import migrate_xml
+from qamerge.sources.published import read_published
+from qamerge.sources.xml_dump import parse_dump, quarantine, read_xml_files
 
 # Made-up dump lines for the test: a byte-order mark, entities, padded and empty
 # values, a bare '&', a row cut short, a row split over two lines, a stray line,
@@ -40,6 +42,56 @@ def test_edge_cases(spark):
     assert typed[5].score == -3 and typed[5].viewcount is None
 
 
+def test_every_line_has_one_place(spark):
+    # Made-up lines: single quotes, a quote inside the other kind, two elements on a line.
+    lines = spark.createDataFrame([
+        ("archive-7/Posts.xml", 1, "<posts>"),
+        ("archive-7/Posts.xml", 2, "  <row Id='3' Score='5' Title='say \"hi\"' />"),
+        ("archive-7/Posts.xml", 3, '  <row Id="4" /><row Id="5" />'),
+        ("archive-7/Posts.xml", 4, '  <row Id="6" Title="it\'s" />'),
+        ("archive-7/Posts.xml", 5, "</posts>"),
+    ], "path string, line_no bigint, line string")
+    rows = [(r.Id, r.Score, r.Title) for r in parse_dump(lines, "Posts").orderBy("line_no").collect()]
+    assert rows == [("3", "5", 'say "hi"'), ("6", None, "it's")]
+    assert [r.line_no for r in quarantine(lines).collect()] == [3]
+
+
+def test_archives_load_from_xml_files(spark, tmp_path):
+    # Made-up archives: a repeated Id, a row without an Id, a stray line and a missing author.
+    files = {
+        "archive-1/Users.xml": ["<users>", '<row Id="7" DisplayName="Ann" Reputation="5" />', "</users>"],
+        "archive-1/Posts.xml": ["<posts>", '<row Id="3" PostTypeId="1" OwnerUserId="7" Score="1" />',
+                                '<row Id="3" PostTypeId="1" OwnerUserId="7" Score="2" />', "lost words",
+                                '<row PostTypeId="1" />', "</posts>"],
+        "archive-2/Posts.xml": ["<posts>", '<row Id="1" PostTypeId="1" OwnerUserId="7" Score="9" />', "</posts>"],
+    }
+    for path, text in files.items():
+        target = tmp_path / "files" / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("\n".join(text) + "\n")
+    out = str(tmp_path / "merged")
+    report = sorted(tuple(r) for r in migrate_xml(spark, str(tmp_path / "files"), out).collect())
+    assert report == [("posts", 1, 2, 2, 1, 0), ("posts", 2, 1, 0, 1, 1), ("users", 1, 1, 0, 1, 0)]
+    posts = read_published(spark, out, "posts").orderBy("id")
+    assert [(r.id, r.originalid, r.owneruserid, r.score) for r in posts.collect()] == [(1, 3, 1, 1), (2, 1, None, 9)]
+    bad = read_published(spark, out, "quarantine").orderBy("line_no")
+    assert [(r.path, r.line_no) for r in bad.collect()] == [("archive-1/Posts.xml", 4), ("archive-1/Posts.xml", 5)]
+
+
+def test_line_numbers_run_through_the_blocks_of_a_file(spark, tmp_path):
+    path = tmp_path / "files" / "archive-3" / "Votes.xml"
+    path.parent.mkdir(parents=True)
+    path.write_text("".join(f"{i}\n" for i in range(1, 5001)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_xml_files(spark, str(tmp_path / "files"), str(tmp_path / "lines"))
+        assert spark.read.parquet(str(tmp_path / "lines")).select("block").distinct().count() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert lines.count() == 5000 and lines.where("line_no <> cast(line AS bigint)").count() == 0
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_matches_sequential_reading(spark, sf001, odd_dir, which):
     folder = sf001 if which == "sf0.01" else odd_dir
