@@ -6,21 +6,26 @@ its checkpoint under ``root``, and returns the final result read back from
 its changelog sink.  Restarting a job with the same ``root`` resumes from the
 checkpoint without losing or double-counting rows.
 
-Repeated rows (same ``(ArchiveVersion, Id)``) are removed by keyed streaming
-de-duplication.  Rows arrive up to 60 days late; no job drops a row for
-lateness: watermarks, where used, trail by ``LATENESS`` (more than the
-largest delay), and aggregations without windows keep every key.
+Repeated rows (same ``(ArchiveVersion, Id)``) count once, and no job drops a
+row for lateness.  Tallies keep their state in a streaming aggregation.  Jobs
+whose earlier results can change in other ways (a post gets new tags, a late
+event joins two sessions) store the few columns they need as they arrive, and
+each batch writes anew the results of the groups that it touches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qamerge.functions import clean_tag_set, day_start, from_event_time, hour_start, hours_between, to_event_time
-from qamerge.streaming.sinks import ChangelogSink, last_batch, latest_per_key, run_available
+from qamerge.functions import clean_tag_set, day_start, hour_start, hours_between
+from qamerge.model import CURRENT_ROW_ORDER
+from qamerge.plans.activity import sessionize
+from qamerge.sources.raw import current_rows
+from qamerge.streaming.sinks import BATCH_COL, ChangelogSink, all_batches, latest_per_key, run_available
 
-LATENESS = "61 days"
 KEY = ["ArchiveVersion", "Id"]
 
 
@@ -42,63 +47,97 @@ def vote_tallies(votes: DataFrame, root: str) -> DataFrame:
                         (F.col("up_votes") - F.col("down_votes")).alias("net"), "last_vote")
 
 
-def current_posts_stream(posts: DataFrame, root: str, name: str = "current_posts") -> DataFrame:
-    """Maintain the current version of every post key from a posts stream; returns the final view.
+def refreshed_groups(stream: DataFrame, root: str, name: str, group: str, values: str,
+                     touched: Callable[[DataFrame, DataFrame], DataFrame],
+                     compute: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Keep results per group current while rows arrive in any order; returns the final results.
 
-    The current version is the one with the latest LastActivityDate (NULL
-    earliest), then the higher Score; a newer snapshot arriving later
-    replaces the earlier one in the changelog.
+    Every batch stores its rows.  ``touched(rows, new)`` names the groups that
+    its ``new`` rows can change, given all ``rows`` so far, and
+    ``compute(rows, groups)`` gives the results of these groups, which replace
+    their earlier ones.  ``group`` and ``values`` declare the result columns.
     """
-    cols = [c for c in posts.columns if c not in KEY]
-    version = F.struct(F.col("LastActivityDate"), F.col("Score"))
-    agg = (posts.groupBy(*KEY).agg(F.max_by(F.struct(*cols), version).alias("v"))
-           .select(*KEY, "v.*"))
+    keys = [c.split()[0] for c in group.split(", ")]
     out, ck = _paths(root, name)
-    run_available(agg, ChangelogSink(out), ck, "update")
-    return latest_per_key(agg.sparkSession, out, KEY, agg.schema)
+    arrivals = ChangelogSink(f"{root}/{name}/arrived")
+
+    def refresh(batch: DataFrame, batch_id: int) -> DataFrame:
+        arrivals(batch, batch_id)
+        stored = all_batches(batch.sparkSession, arrivals.root, batch.schema)
+        rows = stored.drop(BATCH_COL)
+        groups = touched(rows, stored.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)).distinct()
+        # A group that has lost all its results leaves one row that says so.
+        return groups.join(compute(rows, groups).withColumn("_found", F.lit(True)), keys, "left")
+
+    run_available(stream, ChangelogSink(out, transform=refresh), ck, "append")
+    schema = f"{group}, {values}, _found boolean, {BATCH_COL} bigint"
+    return latest_per_key(stream.sparkSession, out, keys, schema).where("_found").drop("_found")
 
 
 def hourly_questions_by_tag(posts: DataFrame, root: str) -> DataFrame:
     """Questions per tag and hour of creation, over the current version of each post."""
-    current = current_posts_stream(posts, root, "hourly_questions_posts")
-    q = current.where(F.col("PostTypeId") == 1)
-    return (q.select(F.explode(clean_tag_set("Tags")).alias("tag"), hour_start("CreationDate").alias("window_start"),
-                     *KEY)
-            .groupBy("tag", "window_start").agg(F.count(F.lit(1)).alias("questions")))
+    order = CURRENT_ROW_ORDER["qa_posts"]
 
+    def cells(rows: DataFrame) -> DataFrame:
+        return (rows.where(F.col("PostTypeId") == 1)
+                .select(F.explode(clean_tag_set("Tags")).alias("tag"), hour_start("CreationDate").alias("window_start")))
 
-def answer_latency_stream(posts: DataFrame, root: str) -> DataFrame:
-    """Hours from each question to each of its answers, whichever arrived first.
+    def touched(rows: DataFrame, new: DataFrame) -> DataFrame:
+        return cells(rows.join(new.select(*KEY), KEY, "left_semi"))  # cells of replaced versions too
 
-    The stream keeps the current version of every post; answers and
-    questions are matched on the final versions, so an answer that arrived
-    before its question is matched as soon as the question exists.
-    """
-    current = current_posts_stream(posts, root, "answer_latency_posts")
-    a = current.where(F.col("PostTypeId") == 2).select(
-        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("answer_id"),
-        F.col("ParentId").alias("question_id"), F.col("CreationDate").alias("a_date"))
-    q = current.where(F.col("PostTypeId") == 1).select(
-        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
-        F.col("CreationDate").alias("q_date"), F.col("AcceptedAnswerId").alias("accepted_id"))
-    return (a.join(q, ["archiveversion", "question_id"])
-            .select("archiveversion", "answer_id", "question_id", hours_between("q_date", "a_date").alias("hours"),
-                    F.coalesce(F.col("accepted_id") == F.col("answer_id"), F.lit(False)).alias("accepted")))
+    def compute(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        return (cells(current_rows(rows, order)).join(groups, ["tag", "window_start"], "left_semi")
+                .groupBy("tag", "window_start").agg(F.count(F.lit(1)).alias("questions")))
+
+    return refreshed_groups(posts.select(*KEY, "PostTypeId", "Tags", "CreationDate", *order), root, "hourly_questions",
+                            "tag string, window_start timestamp_ntz", "questions bigint", touched, compute)
+
+
+def answer_latency_stream(posts: DataFrame, root: str) -> DataFrame:
+    """Hours from each question to each of its answers, whichever arrived first."""
+    order = CURRENT_ROW_ORDER["qa_posts"]
+    question = ["archiveversion", "question_id"]
+
+    def touched(rows: DataFrame, new: DataFrame) -> DataFrame:
+        # A post can change the answers of itself and of all parents it ever had.
+        versions = rows.join(new.select(*KEY), KEY, "left_semi")
+        return (versions.select(F.col("ArchiveVersion").alias("archiveversion"),
+                                F.explode(F.array("Id", "ParentId")).alias("question_id"))
+                .where(F.col("question_id").isNotNull()))
+
+    def compute(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        current = current_rows(rows, order)
+        a = current.where(F.col("PostTypeId") == 2).select(
+            F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("answer_id"),
+            F.col("ParentId").alias("question_id"), F.col("CreationDate").alias("a_date"))
+        q = current.where(F.col("PostTypeId") == 1).select(
+            F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
+            F.col("CreationDate").alias("q_date"), F.col("AcceptedAnswerId").alias("accepted_id"))
+        return (a.join(q.join(groups, question, "left_semi"), question)
+                .select(*question, "answer_id", hours_between("q_date", "a_date").alias("hours"),
+                        F.coalesce(F.col("accepted_id") == F.col("answer_id"), F.lit(False)).alias("accepted")))
+
+    stream = posts.select(*KEY, "PostTypeId", "ParentId", "AcceptedAnswerId", "CreationDate", *order)
+    final = refreshed_groups(stream, root, "answer_latency", "archiveversion smallint, question_id bigint",
+                             "answer_id bigint, hours double, accepted boolean", touched, compute)
+    return final.select("archiveversion", "answer_id", "question_id", "hours", "accepted")
 
 
 def edit_activity_windows(history: DataFrame, root: str) -> DataFrame:
     """Edits, distinct editors and system edits per archive and day of the edit."""
+    day = ["archiveversion", "window_start"]
+
+    def compute(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        return (rows.join(groups, day, "left_semi").dropDuplicates(["archiveversion", "Id"]).groupBy(*day)
+                .agg(F.count(F.lit(1)).alias("edits"), F.count_distinct("UserId").alias("editors"),
+                     F.count_if(F.col("UserId") == -1).alias("system_edits")))
+
     edits = (history.where(F.col("PostHistoryTypeId").isin(4, 5, 6))
-             .withColumn("_et", to_event_time("CreationDate"))
-             .withWatermark("_et", LATENESS)
-             .dropDuplicatesWithinWatermark(KEY))
-    agg = (edits.groupBy(F.col("ArchiveVersion").alias("archiveversion"),
-                         day_start("CreationDate").alias("window_start"))
-           .agg(F.count(F.lit(1)).alias("edits"), F.size(F.collect_set("UserId")).cast("long").alias("editors"),
-                F.count_if(F.col("UserId") == -1).alias("system_edits")))
-    out, ck = _paths(root, "edit_activity")
-    run_available(agg, ChangelogSink(out), ck, "update")
-    return latest_per_key(agg.sparkSession, out, ["archiveversion", "window_start"], agg.schema)
+             .select(F.col("ArchiveVersion").alias("archiveversion"), "Id", "UserId",
+                     day_start("CreationDate").alias("window_start")))
+    return refreshed_groups(edits, root, "edit_activity", "archiveversion smallint, window_start timestamp_ntz",
+                            "edits bigint, editors bigint, system_edits bigint",
+                            lambda rows, new: new.select(*day), compute)
 
 
 def comment_quarantine(comments: DataFrame, posts: DataFrame, root: str) -> DataFrame:
@@ -132,17 +171,17 @@ def comment_quarantine(comments: DataFrame, posts: DataFrame, root: str) -> Data
     return latest_per_key(comments.sparkSession, out, ["archiveversion", "id"], schema)
 
 
-def user_sessions(comments: DataFrame, root: str, gap: str = "30 minutes") -> DataFrame:
-    """Session windows of commenting per user, merged across late events as in batch."""
+def user_sessions(comments: DataFrame, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of commenting per user; late events extend and join sessions as they would in batch."""
+    user = ["archiveversion", "user_id"]
+
+    def compute(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        events = rows.join(groups, user, "left_semi").dropDuplicates(["archiveversion", "Id"]).drop("Id")
+        return sessionize(events, gap_minutes).drop("session_no")
+
     events = (comments.where(F.col("UserId").isNotNull() & F.col("CreationDate").isNotNull())
-              .withColumn("_et", to_event_time("CreationDate"))
-              .withWatermark("_et", LATENESS)
-              .dropDuplicatesWithinWatermark(KEY))
-    agg = (events.groupBy(F.col("ArchiveVersion").alias("archiveversion"), F.col("UserId").alias("user_id"),
-                          F.session_window("_et", gap).alias("session"))
-           .agg(F.min("_et").alias("first"), F.max("_et").alias("last"), F.count(F.lit(1)).alias("events")))
-    out, ck = _paths(root, "user_sessions")
-    run_available(agg, ChangelogSink(out), ck, "complete")
-    final = last_batch(agg.sparkSession, out, agg.schema)
-    return final.select("archiveversion", "user_id", from_event_time("first").alias("session_start"),
-                        from_event_time("last").alias("session_end"), "events")
+              .select(F.col("ArchiveVersion").alias("archiveversion"), "Id", F.col("UserId").alias("user_id"),
+                      F.col("CreationDate").alias("ts")))
+    return refreshed_groups(events, root, "user_sessions", "archiveversion smallint, user_id bigint",
+                            "session_start timestamp_ntz, session_end timestamp_ntz, events bigint",
+                            lambda rows, new: new.select(*user), compute)
