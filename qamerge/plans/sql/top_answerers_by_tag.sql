@@ -6,7 +6,7 @@
     WHERE trim(t) <> ''
 )
 , acc AS (
-    SELECT qt.tag, a.ArchiveVersion AS archiveversion, a.OwnerUserId AS user_id, count(*) AS accepted
+    SELECT qt.tag, a.ArchiveVersion AS archiveversion, a.OwnerUserId AS user_id, count(DISTINCT a.Id) AS accepted
     FROM qt JOIN posts q ON q.ArchiveVersion = qt.ArchiveVersion AND q.Id = qt.Id
     JOIN posts a ON a.ArchiveVersion = q.ArchiveVersion AND a.Id = q.AcceptedAnswerId AND a.PostTypeId = 2
     WHERE a.OwnerUserId IS NOT NULL
