@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from golden import posts_df
+
+from qamerge.operators.graph import label_propagation
 from qamerge.plans.graphs import _link_edges, duplicate_clusters, post_link_rank, user_interaction_components
 from qamerge.sources.raw import child_rows, current_posts
 
@@ -40,10 +43,22 @@ def test_duplicate_clusters_match_union_find(spark, sf001):
     assert got == expected
 
 
-def test_user_components_are_closed_under_edges(spark, sf001):
-    comps = {(r.archiveversion, r.user_id): r.component_id
-             for r in user_interaction_components(current_posts(spark, sf001)).collect()}
-    assert comps and all(comp <= user for (_, user), comp in comps.items())
+def test_user_components_join_askers_and_answerers(spark):
+    # In archive 2, user 1 asks most questions; users 2, 5 and 99 answer them.
+    got = {(r.archiveversion, r.user_id): (r.component_id, r.component_size)
+           for r in user_interaction_components(posts_df(spark)).collect()}
+    assert got == {(1, -1): (-1, 2), (1, 1): (-1, 2), (2, 1): (1, 4), (2, 2): (1, 4), (2, 5): (1, 4), (2, 99): (1, 4)}
+
+
+def test_communities_settle_on_dense_groups(spark):
+    # Two triangles joined by a weak edge, and a lone pair, which would swap labels for ever if both moved at once.
+    edges = [("a", "b", 1.0), ("a", "c", 1.0), ("b", "c", 1.0), ("x", "y", 1.0), ("x", "z", 1.0), ("y", "z", 1.0),
+             ("c", "x", 0.1), ("p", "q", 1.0)]
+    labels = label_propagation(spark.createDataFrame(edges, "src string, dst string, weight double")).collect()
+    groups = defaultdict(set)
+    for r in labels:
+        groups[r.label].add(r.node)
+    assert sorted(map(sorted, groups.values())) == [["a", "b", "c"], ["p", "q"], ["x", "y", "z"]]
 
 
 def test_pagerank_matches_power_iteration(spark, sf001):
