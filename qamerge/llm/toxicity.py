@@ -1,10 +1,10 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries hold word starts typical of toxic and of ordinary
-labelled texts.  A window is one word start, written several times in a row:
-the dictionary that knows it codes the whole window as one match, the other
-one has to spell it out.  A window counts as toxic if the toxic dictionary
-saves at least a calibrated number of bytes; a logistic model turns the number
+Two zstandard dictionaries hold words typical of toxic and of ordinary labelled
+texts.  A window is one whole word, written several times in a row: the
+dictionary that knows it codes the whole window as one match, the other one has
+to spell it out.  A window counts as toxic if the toxic dictionary saves at
+least a calibrated share of the word's bytes; a logistic model turns the number
 of toxic windows of a text into its score.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -26,34 +27,45 @@ from qamerge.llm.scoring import compressor, fit_logistic, labelled_sample, predi
 from qamerge.llm.text import annotate, held_out
 from qamerge.session import shared_dir, table_path
 
-_WORD = re.compile(r"[^\W\d_]+")
-LENGTHS = range(4, 8)  # letters in a word start
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.category(c).startswith("M"))
+_WORD = re.compile(rf"[^\W\d_]+(?:[{_MARKS}]+[^\W\d_]*)*")
+#: Runs of scripts that put no blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+)")
+_PIECES = range(1, 4)  # characters in a piece of such a run
 _ECHO = 4
 _CACHE = 400_000
 
 
-def word_starts(text: str | None) -> set[str]:
-    """The distinct lower-cased words of a text, cut after the longest start's letters."""
-    return {w[:LENGTHS[-1]] for w in set(_WORD.findall((text or "").lower()))}
+def distinct_words(text: str | None) -> set[str]:
+    """The distinct lower-cased words of a text, whole; of runs without blanks, every piece of up to three characters."""
+    text = (text or "").lower()
+    found = set(_WORD.findall(text))
+    if _UNSPACED.search(text):
+        for word in [w for w in found if _UNSPACED.search(w)]:
+            found.remove(word)
+            parts = _UNSPACED.split(word)
+            found.update(filter(None, parts[::2]))
+            found.update(run[i:i + n] for run in parts[1::2] for n in _PIECES for i in range(len(run) - n + 1))
+    return found
 
 
-def cuts(start: str) -> set[str]:
-    """All starts of a word, each after a blank; a shorter word is closed by a blank."""
-    found = {" " + start[:n] for n in LENGTHS if len(start) >= n}
-    return found | {f" {start} "} if len(start) < LENGTHS[-1] else found
+def window_of(word: str) -> bytes:
+    """The word several times in a row, each after a blank."""
+    return (f" {word}" * _ECHO).encode()
 
 
 @dataclass
 class ToxicityModel:
-    """Dictionaries, the bytes that a toxic window must save, and the calibration."""
+    """Dictionaries, the share of its word's bytes that a toxic window must save, and the calibration."""
 
     toxic: bytes
     ordinary: bytes
-    saving: int = 3
+    saving: float = 0.7
     weights: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, -3.0]))
 
     def __post_init__(self):
-        self._known: dict[str, int] = {}
+        self._known: dict[str, float] = {}
         self._coders = None
 
     def __getstate__(self):
@@ -63,81 +75,67 @@ class ToxicityModel:
         self.__dict__.update(state)
         self.__post_init__()
 
-    def saved(self, start: str) -> int:
-        """Most bytes that the toxic dictionary saves over the ordinary one on a cut of this word start."""
-        if start not in self._known:
+    def saved(self, word: str) -> float:
+        """Bytes that the toxic dictionary saves over the ordinary one, as a share of the word's; a single byte is none."""
+        if word not in self._known:
             if len(self._known) >= _CACHE:
                 self._known.clear()
-            self._known[start] = max(map(self._compare, cuts(start)))
-        return self._known[start]
-
-    def _compare(self, cut: str) -> int:
-        if cut not in self._known:
             if self._coders is None:
-                self._coders = [compressor(d, 9, source_size=64, min_match=4, search_log=8, hash_log=17, chain_log=18,
+                self._coders = [compressor(d, 9, source_size=64, min_match=4, search_log=4, hash_log=15, chain_log=16,
                                            window_log=18, strategy=zstandard.STRATEGY_BTOPT).compress
                                 for d in (self.toxic, self.ordinary)]
             toxic, ordinary = self._coders
-            window = (cut * _ECHO).encode()
-            self._known[cut] = len(ordinary(window)) - len(toxic(window))
-        return self._known[cut]
+            window = window_of(word)
+            saved = len(ordinary(window)) - len(toxic(window))
+            self._known[word] = saved * _ECHO / (len(window) - _ECHO) if saved > 1 else 0.0
+        return self._known[word]
 
     def features(self, texts) -> np.ndarray:
         """Per text: the logarithm of its toxic windows, and of all its windows."""
         rows = []
         for text in texts:
-            starts = word_starts(text)
-            rows.append((sum(self.saved(s) >= self.saving for s in starts), len(starts)))
+            words = distinct_words(text)
+            rows.append((sum(self.saved(w) >= self.saving for w in words), len(words)))
         return np.log1p(np.array(rows, float).reshape(-1, 2))
 
     def score(self, texts) -> np.ndarray:
         return predict(self.features(texts), self.weights)
 
 
-def count_starts(sample: DataFrame) -> DataFrame:
-    """(cut, toxic, ordinary): how many words of either label's texts begin so; an empty cut counts texts.
-
-    A word counts once for each text.
-    """
+def count_words(sample: DataFrame) -> DataFrame:
+    """(word, toxic, ordinary): how many texts of either label hold the word; an empty word counts texts."""
 
     def partial(batches):
-        counts = Counter(), Counter()
         for batch in batches:
+            counts = Counter(), Counter()
             for text, label in zip(*map(pa.Array.to_pylist, batch.select(["text", "label"]).columns), strict=True):
-                counts[label == 0].update(word_starts(text) | {""})
-        keys = list(counts[0] | counts[1])
-        yield pa.RecordBatch.from_pydict({"start": pa.array(keys, pa.string()),
-                                          "toxic": pa.array([counts[0][k] for k in keys], pa.int64()),
-                                          "ordinary": pa.array([counts[1][k] for k in keys], pa.int64())})
-
-    start = F.col("start")
-    longer = F.filter(F.array(*(F.when(F.char_length(start) >= n, F.concat(F.lit(" "), F.left(start, F.lit(n))))
-                                for n in LENGTHS)), lambda c: c.isNotNull())
-    closed = F.array(F.concat(F.lit(" "), start, F.lit(" ")))
-    found = F.when(start == "", F.array(start)).when(F.char_length(start) < LENGTHS[-1], F.concat(longer, closed))
-    return (sample.mapInArrow(partial, "start string, toxic long, ordinary long")
-            .groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-            .select(F.explode(found.otherwise(longer)).alias("cut"), "toxic", "ordinary")
-            .groupBy("cut").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+                counts[label == 0].update(distinct_words(text) | {""})
+            keys = list(counts[0] | counts[1])
+            yield pa.RecordBatch.from_pydict({"word": pa.array(keys, pa.string()),
+                                              "toxic": pa.array([counts[0][k] for k in keys], pa.int64()),
+                                              "ordinary": pa.array([counts[1][k] for k in keys], pa.int64())})
+
+    return (sample.mapInArrow(partial, "word string, toxic long, ordinary long")
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
 def build_dictionaries(counts: DataFrame, least_share: float = 0.02, contrast: float = 5.0,
-                       ordinary_starts: int = 4000) -> tuple[bytes, bytes]:
-    """Dictionary contents, the most typical word starts last.
+                       ordinary_words: int = 4000) -> tuple[bytes, bytes]:
+    """Dictionary contents, the most typical words last.
 
-    A start is toxic if it begins ``least_share`` words per toxic text, three
-    in all at least, and ``contrast`` times as often there as elsewhere; so at most
+    A word is toxic if ``least_share`` of the toxic texts hold it, three at
+    least, and ``contrast`` times as large a share as of the others; so at most
     a few thousand reach the driver.
     """
-    totals = counts.where(F.col("cut") == "").first()
+    totals = counts.where(F.col("word") == "").first()
     n_toxic, n_ordinary = (max(1, totals[c] or 0) if totals else 1 for c in ("toxic", "ordinary"))
     excess = (F.col("toxic") / n_toxic) / ((F.col("ordinary") + 0.5) / n_ordinary)
-    named = counts.where(F.col("cut") != "").withColumn("excess", excess)
+    named = counts.where(F.col("word") != "").withColumn("excess", excess)
     typical = named.where((F.col("toxic") >= max(3, math.ceil(least_share * n_toxic))) & (F.col("excess") > contrast))
-    toxic = typical.orderBy(F.col("toxic") * F.log("excess"), "cut").select("cut").collect()
-    ordinary = (named.where(F.col("excess") < 1).orderBy(F.desc("ordinary"), "cut").limit(ordinary_starts)
-                .select("cut").collect())
-    join = lambda rows: "\n".join(r["cut"] * _ECHO for r in rows).encode().rjust(64, b"\n")
+    toxic = typical.orderBy(F.col("toxic") * F.log("excess"), "word").select("word").collect()
+    ordinary = (named.where(F.col("excess") < 1).orderBy(F.desc("ordinary"), "word").limit(ordinary_words)
+                .select("word").collect())
+    join = lambda rows: b"\n".join(window_of(r["word"]) for r in rows).rjust(64, b"\n")
     return join(toxic), join(ordinary[::-1])
 
 
@@ -148,22 +146,22 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     """
     shared_dir(sample.sparkSession)
     sample = sample.checkpoint()
-    model = ToxicityModel(*build_dictionaries(count_starts(sample).checkpoint()))
-    savings = range(2, 6)
+    model = ToxicityModel(*build_dictionaries(count_words(sample).checkpoint()))
+    savings = (0.5, 0.6, 0.7, 0.8)
 
     def measured(batches):
         for batch in batches:
-            starts = [[model.saved(s) for s in word_starts(t)] for t in batch["text"]]
-            yield pd.DataFrame({"label": batch["label"], "windows": [len(s) for s in starts]} | {
-                f"saved{k}": [sum(x >= k for x in s) for s in starts] for k in savings})
+            saved = [[model.saved(w) for w in distinct_words(t)] for t in batch["text"]]
+            yield pd.DataFrame({"label": batch["label"], "windows": [len(s) for s in saved]} | {
+                f"saved{i}": [sum(x >= k for x in s) for s in saved] for i, k in enumerate(savings)})
 
-    schema = "label int, windows long, " + ", ".join(f"saved{k} long" for k in savings)
+    schema = "label int, windows long, " + ", ".join(f"saved{i} long" for i in range(len(savings)))
     rows = sample.mapInPandas(measured, schema).toPandas()
     if rows["label"].nunique() < 2:
         return model
     best = math.inf
-    for k in savings:
-        x, y = np.log1p(rows[[f"saved{k}", "windows"]].to_numpy(float)), rows["label"].to_numpy(float)
+    for i, k in enumerate(savings):
+        x, y = np.log1p(rows[[f"saved{i}", "windows"]].to_numpy(float)), rows["label"].to_numpy(float)
         weights = fit_logistic(x, y)
         p = np.clip(predict(x, weights), 1e-6, 1 - 1e-6)
         loss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
