@@ -20,6 +20,9 @@ from qamerge.llm.text import annotate, utf8, window_hashes, word_hashes, word_sp
 from qamerge.session import shared_dir, table_path
 
 MEASURES = ("chars_per_token", "byte_share", "entropy")
+#: How far below and above the quartiles a measure may lie, in distances between them. Labelled junk has short tokens and
+#: low entropy, never the opposite; its byte share does not differ from that of good texts.
+WIDTHS = {"chars_per_token": (1.75, 4.0), "byte_share": (4.0, 4.0), "entropy": (1.5, 4.0)}
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -96,14 +99,14 @@ def measure_texts(docs: DataFrame, model: bytes) -> DataFrame:
     return annotate(docs, measure("text"))
 
 
-def judge_fertility(measured: DataFrame, language: str = "lang", width: float = 4.0) -> DataFrame:
+def judge_fertility(measured: DataFrame, language: str = "lang", widths: dict = WIDTHS) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows with the counts, the measures and a language.
 
     A text fails the base rules with fewer than 50 words or with more than half
     of them in repeated three-word windows.  The others are rejected if a
-    measure lies more than ``width`` times the distance between the quartiles
-    of their language outside these quartiles.  Texts without a language are
-    one more language.
+    measure lies further outside the quartiles of their language than
+    ``widths`` (below, above) times the distance between these quartiles.
+    Texts without a language are one more language.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
@@ -112,8 +115,9 @@ def judge_fertility(measured: DataFrame, language: str = "lang", width: float =
     outside = F.lit(False)
     for m in MEASURES:
         low, high = F.col(f"{m}_band")[0], F.col(f"{m}_band")[1]
-        slack = width * F.greatest(high - low, F.lit(0.005))
-        outside = outside | (F.col(m) < low - slack) | (F.col(m) > high + slack)
+        distance = F.greatest(high - low, F.lit(0.005))
+        below, above = widths[m]
+        outside = outside | (F.col(m) < low - below * distance) | (F.col(m) > high + above * distance)
     return (measured.join(F.broadcast(bands), F.col(language).eqNullSafe(F.col("band_of")), "left")
             .withColumn("kept", ~failed & ~F.coalesce(outside, F.lit(False)))
             .drop("band_of", *(f"{m}_band" for m in MEASURES)))
