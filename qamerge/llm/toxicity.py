@@ -119,11 +119,12 @@ def count_words(sample: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
-def build_dictionaries(counts: DataFrame, least: int = 3, ordinary_words: int = 4000) -> tuple[bytes, bytes]:
+def build_dictionaries(counts: DataFrame, least: int = 3, contrast: float = 5.0,
+                       ordinary_words: int = 4000) -> tuple[bytes, bytes]:
     """Dictionary contents, the most typical words last.
 
-    A word is toxic if ``least`` toxic texts hold it and its excess there is too
-    large for chance: by the Chernoff bound, fewer than one of all words tested
+    A word is toxic if ``least`` toxic texts hold it, ``contrast`` times as large
+    a share as of the others, and its excess there is too large for chance: by the Chernoff bound, fewer than one of all words tested
     would get as far.  So a rare language keeps its words, however many toxic
     texts the other ones have.
     """
@@ -133,9 +134,10 @@ def build_dictionaries(counts: DataFrame, least: int = 3, ordinary_words: int =
     share = F.col("toxic") / (F.col("toxic") + F.col("ordinary"))
     evidence = (F.col("toxic") * F.log(share / base)
                 + F.when(F.col("ordinary") > 0, F.col("ordinary") * F.log((1 - share) / (1 - base))).otherwise(0.0))
+    excess = (F.col("toxic") / n_toxic) / ((F.col("ordinary") + 0.5) / n_ordinary)
     named = counts.where(F.col("word") != "").withColumn("share", share)
     tested = named.where(F.col("toxic") >= least).withColumn("evidence", evidence)
-    typical = tested.where((F.col("share") > base) & (F.col("evidence") > math.log(max(1, tested.count()))))
+    typical = tested.where((excess > contrast) & (F.col("evidence") > math.log(max(1, tested.count()))))
     toxic = typical.orderBy("evidence", "word").select("word").collect()
     ordinary = (named.where(F.col("share") < base).orderBy(F.desc("ordinary"), "word").limit(ordinary_words)
                 .select("word").collect())
