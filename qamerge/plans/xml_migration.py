@@ -19,7 +19,8 @@ from qamerge.plans.migrate import migrate
 from qamerge.plans.quality import check_foreign_keys
 from qamerge.session import new_run_dir, table_path
 from qamerge.sources.published import publish, read_published
-from qamerge.sources.xml_dump import PATH_PATTERN, parse_dump, quarantine, read_xml_files
+from qamerge.sources.xml_dump import (PATH_PATTERN, attributes_of, is_well_formed, parse_dump, quarantine, read_elements,
+                                      read_xml_files)
 
 FILE = ["table_name", "archiveversion"]
 
@@ -61,3 +62,19 @@ def migrate_xml(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
               _by_file(union(kept).join(loaded, "table_name", "left_semi"), "rows_written"),
               _by_file(orphans.join(loaded, "table_name", "left_semi"), "orphan_references")]
     return reduce(lambda a, b: a.join(b, FILE, "left"), counts, files).fillna(0)
+
+
+def read_archives(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Every attribute of every element under ``folder``, whatever the layout of the files: path, element_no, field, value.
+
+    Elements are numbered from 1 in each file.  Malformed ones cost only
+    themselves: they go to the published ``bad_elements`` table (path,
+    element_no, element), and ``bad_element_counts`` says how many each file has.
+    """
+    elements = read_elements(spark, folder, f"{new_run_dir(spark, 'xml_elements')}/elements")
+    judged = elements.withColumn("good", is_well_formed(F.col("element")))
+    publish(judged.where(~F.col("good")).drop("good"), out_dir, "bad_elements")
+    bad = read_published(spark, out_dir, "bad_elements").groupBy("path").agg(F.count(F.lit(1)).alias("bad"))
+    files = elements.groupBy("path").agg(F.count(F.lit(1)).alias("elements")).join(bad, "path", "left").fillna(0, ["bad"])
+    publish(files, out_dir, "bad_element_counts")
+    return attributes_of(judged.where("good"))

@@ -8,7 +8,7 @@ import xml_reference
 
 from qamerge.model import BY_DECLARED_NAME
 from qamerge.plans.dump_ingest import conform_types
-from qamerge.plans.xml_migration import migrate_xml
+from qamerge.plans.xml_migration import migrate_xml, read_archives
 from qamerge.sources.published import read_published
 from qamerge.sources.xml_dump import parse_dump, quarantine, read_xml_files
 
@@ -78,18 +78,67 @@ def test_archives_load_from_xml_files(spark, tmp_path):
     assert [(r.path, r.line_no) for r in bad.collect()] == [("archive-1/Posts.xml", 4), ("archive-1/Posts.xml", 5)]
 
 
+def small_blocks(spark):
+    """Reads files in blocks of 4 kB, so that even small ones have many."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    return size
+
+
 def test_line_numbers_run_through_the_blocks_of_a_file(spark, tmp_path):
     path = tmp_path / "files" / "archive-3" / "Votes.xml"
     path.parent.mkdir(parents=True)
-    path.write_text("".join(f"{i}\n" for i in range(1, 5001)))
-    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    path.write_text("".join(f"<{i}\n" for i in range(1, 5001)))
+    size = small_blocks(spark)
     try:
         lines = read_xml_files(spark, str(tmp_path / "files"), str(tmp_path / "lines"))
         assert spark.read.parquet(str(tmp_path / "lines")).select("block").distinct().count() > 3
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-    assert lines.count() == 5000 and lines.where("line_no <> cast(line AS bigint)").count() == 0
+    assert lines.count() == 5000 and lines.where("line_no <> cast(substring(line, 2) AS bigint)").count() == 0
+
+
+# Made-up users: padded, quoted, encoded and empty values, a raw line break, and two malformed rows.
+USERS = ['<row Id="1" DisplayName=" Ann " AboutMe="a&#xA;b &amp;lt; c" />', "<row Id='2' DisplayName='say \"hi\"' WebsiteUrl=\"\" />",
+         '<row Id="3" DisplayName="x & y" />', '<row Id="4" Id="5" />', '<row Id="6"  AboutMe="two words" Odd.name="é" />']
+LAYOUTS = {"one line": ("", " "), "a line each": ("\n", " "), "a line for each attribute": ("\n  ", "\n"), "windows": ("\r\n", " ")}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_any_file_layout_loads(spark, tmp_path, layout):
+    between, inside = LAYOUTS[layout]
+    rows = [r.replace(' Id', inside + 'Id').replace('" ', '"' + inside) for r in USERS] * 60
+    text = "\ufeff" + between.join(['<?xml version="1.0" encoding="utf-8"?>', "<users>", *rows, "</users>"])
+    path = tmp_path / "files" / "archive-2" / "Users.xml"
+    path.parent.mkdir(parents=True)
+    path.write_bytes(text.encode())
+    size = small_blocks(spark)
+    try:
+        got = read_archives(spark, str(tmp_path / "files"), str(tmp_path / "out")).collect()
+        lines = read_xml_files(spark, str(tmp_path / "files"), str(tmp_path / "lines"))
+        users = parse_dump(lines, "Users").select("Id", "DisplayName", "AboutMe").collect()
+        malformed = quarantine(lines).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = {1: {"Id": "1", "DisplayName": " Ann ", "AboutMe": "a\nb &lt; c"},
+                2: {"Id": "2", "DisplayName": 'say "hi"', "WebsiteUrl": ""},
+                5: {"Id": "6", "AboutMe": "two words", "Odd.name": "é"}}
+    assert sorted((r.element_no, r.field, r.value) for r in got) == sorted(
+        (5 * k + no, field, value) for k in range(60) for no, fields in expected.items() for field, value in fields.items())
+    bad = read_published(spark, str(tmp_path / "out"), "bad_elements").collect()
+    assert sorted(r.element_no for r in bad) == sorted(5 * k + no for k in range(60) for no in (3, 4))
+    assert [tuple(r) for r in read_published(spark, str(tmp_path / "out"), "bad_element_counts").collect()] == [
+        ("archive-2/Users.xml", 300, 120)]
+    fields = ["Id", "DisplayName", "AboutMe"]
+    assert sorted(map(tuple, users), key=repr) == sorted((tuple(map(e.get, fields)) for e in expected.values() for _ in range(60)),
+                                                         key=repr)
+    assert malformed == 120
+
+
+def test_rows_behind_the_declaration_are_not_lost(spark):
+    line = '<?xml version="1.0"?><posts><row Id="1" /><row Id="2" /></posts>'
+    lines = spark.createDataFrame([("archive-7/Posts.xml", 1, line)], "path string, line_no bigint, line string")
+    assert [r.text for r in quarantine(lines).collect()] == [line]
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])

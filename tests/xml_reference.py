@@ -11,6 +11,7 @@ import xml.etree.ElementTree as ET
 from collections import defaultdict
 
 PATH = re.compile(r"archive-(\d+)/([^/]+)\.xml$")
+DECLARATION = re.compile(r"^<\?xml\s[^<>]*\?>\s*$")
 ROOT_OPEN = re.compile(r"^<[A-Za-z_][-A-Za-z0-9_.:]*\s*>\s*$")
 ROOT_CLOSE = re.compile(r"^</[A-Za-z_][-A-Za-z0-9_.:]*\s*>\s*$")
 
@@ -67,7 +68,7 @@ def read(rows):
                 if ends:
                     close(True)
                     open_el = None
-            elif s == "" or s.startswith("<?xml") or ROOT_OPEN.match(s):
+            elif s == "" or DECLARATION.match(s) or ROOT_OPEN.match(s):
                 headers.append((path, line_no))
             else:
                 quarantine.append((path, line_no, line, "stray"))
