@@ -1,17 +1,9 @@
-"""Merging a newer export of posts into the merged posts table by natural key.
+"""Merging a newer export of posts into the merged posts table.
 
-Parquet has no in-place update, so the posts table is stored in hash buckets
-of its natural key (``bucket=<n>`` folders).  A merge:
-
-1. takes the newest version of every key in the incoming export;
-2. finds the keys whose values differ from the table, or that are new
-   (new keys get the next ids in (archiveversion, originalid) order);
-3. rewrites only the buckets holding such keys, into a new folder, and
-   publishes a new table version that points those buckets at the new
-   folder and every other bucket at its old files.
-
-Unchanged buckets are never rewritten, ids of updated rows are kept, and a
-second run of the same merge finds no differences and writes nothing.
+Stored rows are never rewritten: a merge appends the rows that are new or newer
+than what is stored, and ``read_merged_posts`` takes the latest row of each id.
+Rows of one post are ordered by last activity, then score, so an older export
+changes nothing and a second merge of the same one writes nothing.
 """
 
 from __future__ import annotations
@@ -19,105 +11,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qamerge.model import CURRENT_ROW_ORDER, POSTS
 from qamerge.operators.keys import dense_ids
+from qamerge.plans.migrate import KEYMAP_TABLES, build_key_maps, final_columns, load_table, merged_rows
 from qamerge.session import new_run_dir, shared_dir
-from qamerge.sources.published import _stamp, publication, publish_attempt
-from qamerge.sources.raw import read_raw
+from qamerge.sources.published import append_increment, publish, read_published
+from qamerge.sources.raw import current_rows, first_of, read_raw, version_order
 
 KEY = ["archiveversion", "originalid"]
-VALUE_COLS = ["posttypeid", "acceptedanswerid", "parentid", "creationdate", "score", "viewcount", "body", "owneruserid",
-              "ownerdisplayname", "lasteditoruserid", "lasteditordisplayname", "lasteditdate", "lastactivitydate", "title",
-              "tags", "answercount", "commentcount", "favoritecount", "closeddate", "communityowneddate", "contentlicense"]
-
-
-def _bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(n)).cast("int")
-
-
-def _snapshot(raw: DataFrame) -> DataFrame:
-    return raw.select(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("originalid"),
-                      *[F.col(c).alias(c.lower()) for c in raw.columns if c.lower() in VALUE_COLS])
-
+ORDER = CURRENT_ROW_ORDER["qa_posts"]
 
-def versions_of(raw: DataFrame, latest: bool) -> DataFrame:
-    """One version per key: the newest (or, with ``latest=False``, the oldest) by activity, then score."""
-    order = [F.col("lastactivitydate"), F.col("score")]
-    order = [c.desc_nulls_last() for c in order] if latest else [c.asc_nulls_first() for c in order]
-    w = Window.partitionBy(*KEY).orderBy(*order)
-    return raw.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
+def read_merged_posts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The posts table under ``out_dir`` with all merges: the latest row of each post."""
+    return first_of(read_published(spark, out_dir, "posts"), ["id"], [c.lower() for c in ORDER])
 
-def create_table(rows: DataFrame, root: str, buckets: int) -> None:
-    """Publish ``rows`` (with ids) as a bucketed posts table."""
-    attempt = f"{root}/posts/attempt-{_stamp()}"
-    rows.withColumn("bucket", _bucket(buckets)).repartition(buckets, "bucket").write.partitionBy("bucket").parquet(
-        attempt)
-    paths = {str(b): f"{attempt}/bucket={b}" for b in range(buckets)}
-    publish_attempt(rows.sparkSession, root, "posts", attempt, {"buckets": buckets, "paths": paths})
 
+def merge_posts(spark: SparkSession, incoming: DataFrame, out_dir: str) -> DataFrame:
+    """Merge raw posts into the posts table under ``out_dir``; returns (archiveversion, originalid, change).
 
-def read_table(spark: SparkSession, root: str, schema) -> DataFrame:
-    pub = publication(spark, root, "posts")
-    paths = [p for p in pub["info"]["paths"].values()]
-    existing = [p for p in paths if _exists(spark, p)]
-    if not existing:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*existing)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from qamerge.sources.published import path_exists
-    return path_exists(spark, path)
-
-
-def merge(spark: SparkSession, root: str, incoming: DataFrame, schema) -> dict:
-    """Merge the newest version of each incoming key into the table; returns counts of what changed."""
-    pub = publication(spark, root, "posts")
-    n = int(pub["info"]["buckets"])
-    current = read_table(spark, root, schema)
-    newest = versions_of(incoming, latest=True)
-    joined = newest.alias("s").join(current.alias("t"), KEY, "left")
-    differs = F.lit(False)
-    for c in VALUE_COLS:
-        differs = differs | ~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}"))
-    changes = joined.where(F.col("t.id").isNull() | differs).select(
-        *KEY, F.col("t.id").alias("id"), *[F.col(f"s.{c}").alias(c) for c in VALUE_COLS])
+    Of several incoming rows of one key the latest counts.  It replaces the
+    stored row if it is later (``change`` is 'updated'); a new key is
+    'inserted' with the next id, in key order, which the posts key map keeps.
+    References resolve within the archive among stored and new rows; one
+    without a target becomes null.  A merge that stopped half way can be run
+    again: ids are taken from the key map first.
+    """
     shared_dir(spark)
-    changes = changes.checkpoint(eager=True)
-    if changes.limit(1).count() == 0:
-        return {"updated": 0, "inserted": 0, "buckets_rewritten": 0}
-    start = current.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
-    inserts = dense_ids(changes.where(F.col("id").isNull()).drop("id"), KEY, start=int(start))
-    updates = changes.where(F.col("id").isNotNull())
-    delta = updates.unionByName(inserts).withColumn("bucket", _bucket(n))
-    touched = [r.bucket for r in delta.select("bucket").distinct().collect()]  # at most n values
-    keep = (current.withColumn("bucket", _bucket(n)).where(F.col("bucket").isin(touched))
-            .join(delta.select(*KEY), KEY, "left_anti"))
-    rewritten = keep.unionByName(delta.select(*keep.columns)).checkpoint(eager=True)
-    folder = f"{root}/posts/merge-{_stamp()}"
-    rewritten.repartition(len(touched), "bucket").write.partitionBy("bucket").parquet(folder)
-    paths = dict(pub["info"]["paths"])
-    for b in touched:
-        paths[str(b)] = f"{folder}/bucket={b}"
-    publish_attempt(spark, root, "posts", pub["attempt"], {"buckets": n, "paths": paths})
-    return {"updated": updates.count(), "inserted": inserts.count(), "buckets_rewritten": len(touched)}
-
-
-def upsert_post_snapshots_job(spark: SparkSession, sf_dir: str, buckets: int = 16) -> DataFrame:
-    """Load each post key's oldest version, merge the whole export (twice), report the winners."""
-    root = new_run_dir(spark, "upsert_posts")
-    raw = _snapshot(read_raw(spark, sf_dir, "qa_posts"))
-    keys = raw.select(*KEY).distinct()
-    ids = dense_ids(keys, KEY)
-    oldest = versions_of(raw, latest=False).join(ids, KEY)
-    create_table(oldest.select(*KEY, "id", *VALUE_COLS), root, buckets)
-    schema = oldest.select(*KEY, "id", *VALUE_COLS).schema
-    merge(spark, root, raw, schema)
-    merge(spark, root, raw, schema)  # a rerun changes nothing
-    table = read_table(spark, root, schema)
-    raw_full = read_raw(spark, sf_dir, "qa_posts")
-    row_hash = F.xxhash64(*[F.col(c).isNull() for c in raw_full.columns], *[F.col(c) for c in raw_full.columns])
-    versions = (raw_full.groupBy(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("originalid"))
+    newest = current_rows(incoming, ORDER)
+    stored = read_merged_posts(spark, out_dir).select(*KEY, version_order([c.lower() for c in ORDER]).alias("stored"))
+    changes = (newest.select(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("originalid"),
+                             version_order(ORDER).alias("version"))
+               .join(stored, KEY, "left").where(F.col("stored").isNull() | (F.col("version") > F.col("stored")))
+               .select(*KEY, F.when(F.col("stored").isNull(), "inserted").otherwise("updated").alias("change")).checkpoint())
+    if changes.isEmpty():
+        return changes
+    ids = KEYMAP_TABLES["posts"]
+    known = read_published(spark, out_dir, ids)
+    new = changes.select(*KEY).join(known, KEY, "left_anti").checkpoint()
+    if not new.isEmpty():
+        last = known.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        append_increment(dense_ids(new, KEY, start=last + 1).select(*known.columns), out_dir, ids)
+    maps = {key: read_published(spark, out_dir, name) for key, name in KEYMAP_TABLES.items()}
+    own = maps["posts"].join(changes, KEY, "left_semi")
+    append_increment(final_columns(POSTS, merged_rows(POSTS, newest, own, maps)), out_dir, "posts")
+    return changes
+
+
+def upsert_post_snapshots_incoming_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load all posts, merge the newer export, and say of every post what the merge did."""
+    out_dir = new_run_dir(spark, "merge_posts")
+    load_table(spark, sf_dir, out_dir, "posts", build_key_maps(spark, sf_dir, out_dir))
+    changes = merge_posts(spark, read_raw(spark, sf_dir, "qa_posts_incoming"), out_dir)
+    posts = read_merged_posts(spark, out_dir)
+    return posts.join(changes, KEY, "left").select(*posts.columns, F.coalesce("change", F.lit("unchanged")).alias("change"))
+
+
+def upsert_post_snapshots_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load each post's oldest version, merge the whole export, and report the winners."""
+    out_dir = new_run_dir(spark, "upsert_posts")
+    raw = read_raw(spark, sf_dir, "qa_posts")
+    maps = build_key_maps(spark, sf_dir, out_dir)
+    oldest = Window.partitionBy("ArchiveVersion", "Id").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER])
+    first = raw.withColumn("_age", F.row_number().over(oldest)).where(F.col("_age") == 1).drop("_age")
+    publish(final_columns(POSTS, merged_rows(POSTS, first, maps["posts"], maps)), out_dir, "posts")
+    merge_posts(spark, raw, out_dir)
+    row_hash = F.xxhash64(*[F.col(c).isNull() for c in raw.columns], *raw.columns)
+    versions = (raw.groupBy(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("originalid"))
                 .agg(F.count_distinct(row_hash).alias("versions")))
-    return (table.join(versions, KEY)
+    return (read_merged_posts(spark, out_dir).join(versions, KEY)
             .select("id", "archiveversion", "originalid", "score", "lastactivitydate", "versions"))

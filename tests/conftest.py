@@ -72,6 +72,8 @@ def sql_engine(folder: str):
 def normalize(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
+    if isinstance(value, dict):
+        return tuple(normalize(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     return value
