@@ -169,19 +169,3 @@ CURRENT_ROW_ORDER = {
     "qa_posts": ("LastActivityDate", "Score"),
     "qa_users": ("LastAccessDate", "Reputation"),
 }
-
-# Secondary indexes declared for the merged relational schema, as (table, column).
-# On Parquet they become the file layout and statistics that let reads skip
-# data (see ``sources.layout``); the schema derivation reports them.
-INDEXED_COLUMNS = [
-    ("Badges", "UserId"), ("Badges", "Name"), ("Badges", "Date"), ("Badges", "Class"), ("Badges", "TagBased"),
-    ("Comments", "PostId"), ("Comments", "Score"), ("Comments", "Text"), ("Comments", "CreationDate"),
-    ("PostHistory", "PostHistoryTypeId"), ("PostHistory", "PostId"), ("PostHistory", "RevisionGUID"),
-    ("PostHistory", "CreationDate"),
-    ("PostLinks", "CreationDate"), ("PostLinks", "PostId"), ("PostLinks", "RelatedPostId"), ("PostLinks", "LinkTypeId"),
-    ("Posts", "PostTypeId"), ("Posts", "CreationDate"), ("Posts", "Score"),
-    ("Tags", "Count"),
-    ("Users", "Reputation"), ("Users", "CreationDate"), ("Users", "LastAccessDate"), ("Users", "Views"),
-    ("Users", "UpVotes"), ("Users", "DownVotes"),
-    ("Votes", "PostId"), ("Votes", "VoteTypeId"),
-]

@@ -4,9 +4,9 @@ New archives arrive as XML dump lines.  Their rows are parsed and typed
 exactly like a first load (``parse_dump`` + ``conform_types``; malformed
 elements go to the quarantine), then:
 
-* each table's new keys get ids continuing after the table's current maximum
-  id, dense in (archiveversion, original id) order;
 * the users and posts key maps are extended with the new keys;
+* each table's new keys get ids continuing after the current maximum id,
+  dense in (archiveversion, original id) order;
 * references of the new rows resolve within their archive through the
   extended maps (old and new rows alike); a reference with no target
   becomes NULL;
@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qamerge.model import TABLES
-from qamerge.operators.keys import key_map
+from qamerge.operators.keys import dense_ids, key_map
 from qamerge.plans.dump_ingest import conform_types, read_dump_lines
 from qamerge.plans.migrate import KEYMAP_TABLES, final_columns, merged_rows, migrate
-from qamerge.session import new_run_dir
-from qamerge.sources.published import append_increment, publish, read_published
-from qamerge.sources.xml_dump import parse_dump, quarantine
+from qamerge.session import new_run_dir, shared_dir
+from qamerge.sources.published import append_increment, publication, publish, read_published
+from qamerge.sources.xml_dump import PATH_PATTERN, parse_dump, quarantine
 
 INCREMENT_TABLES = ["users", "posts", "badges", "comments", "votes"]
 
@@ -49,31 +49,47 @@ def typed_dump_rows(lines: DataFrame, key: str) -> DataFrame:
     return one_element_per_key(conform_types(parse_dump(lines, name), name), key, keep="last")
 
 
-def _next_id(table: DataFrame) -> F.Column:
-    return F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)
+def _archives_in(spark: SparkSession, out_dir: str, table: str) -> set[int]:
+    """The archives that were appended to ``table``, by what its last version says."""
+    return set(publication(spark, out_dir, table)["info"].get("archives", []))
+
+
+def extend_key_map(rows: DataFrame, out_dir: str, table: str) -> DataFrame:
+    """Give the keys of ``rows`` that the published map lacks the next ids; returns the whole map."""
+    spark, key = rows.sparkSession, ["archiveversion", "originalid"]
+    known = read_published(spark, out_dir, table)
+    new = (rows.select(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("originalid")).distinct()
+           .join(known, key, "left_anti").checkpoint())
+    if not new.isEmpty():
+        last = known.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        append_increment(dense_ids(new, key, start=last + 1).select(*known.columns), out_dir, table)
+    return read_published(spark, out_dir, table)
 
 
 def append_archives(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Append the archives in ``lines`` to the merged tables under ``out_dir``; returns the new rows."""
+    """Append the archives in ``lines`` to the merged tables under ``out_dir``; returns the new rows.
+
+    Archives that a table already holds are skipped, so a run that stopped half
+    way, or a second run over the same archives, adds nothing twice.
+    """
+    shared_dir(spark)
     publish(quarantine(lines), out_dir, "quarantine_increment")
-    rows = {key: typed_dump_rows(lines, key) for key in INCREMENT_TABLES}
-    new_maps, maps = {}, {}
-    for key in INCREMENT_TABLES:
-        existing = read_published(spark, out_dir, key)
-        start = existing.agg(_next_id(existing)).first()[0]
-        new_maps[key] = key_map(rows[key], start=int(start))
-    for key in ("users", "posts"):
-        publish(new_maps[key], out_dir, f"{KEYMAP_TABLES[key]}_increment")
-        new_maps[key] = read_published(spark, out_dir, f"{KEYMAP_TABLES[key]}_increment")
-        maps[key] = read_published(spark, out_dir, KEYMAP_TABLES[key]).unionByName(new_maps[key])
+    number = F.regexp_extract("path", PATH_PATTERN, 1).try_cast("int")
+    # The archives that the merged tables started with, and those that arrive: one row each.
+    base = spark.read.parquet(publication(spark, out_dir, KEYMAP_TABLES["users"])["attempt"]).select("archiveversion").distinct()
+    arriving = {r[0] for r in lines.select(number).distinct().collect()} - {None} - {r[0] for r in base.collect()}
+    rows = {key: typed_dump_rows(lines.where(number.isin(list(arriving))), key) for key in INCREMENT_TABLES}
+    maps = {key: extend_key_map(rows[key], out_dir, name) for key, name in KEYMAP_TABLES.items()}
     appended = {}
     for key in INCREMENT_TABLES:
-        spec = TABLES[key]
-        merged = merged_rows(spec, rows[key], new_maps[key], maps)
-        append_increment(final_columns(spec, merged), out_dir, f"{key}")
-        appended[key] = merged
-    for key in ("users", "posts"):
-        append_increment(new_maps[key], out_dir, KEYMAP_TABLES[key])
+        spec, held = TABLES[key], _archives_in(spark, out_dir, key)
+        if not arriving - held:
+            continue
+        new = rows[key].where(F.col("ArchiveVersion").isin(list(arriving - held)))
+        last = read_published(spark, out_dir, key).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        appended[key] = merged_rows(spec, new, maps[key] if key in maps else key_map(new, start=last + 1), maps)
+        # One publication adds the rows and names their archives.
+        append_increment(final_columns(spec, appended[key]), out_dir, key, {"archives": sorted(arriving | held)})
     return appended
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from qamerge.model import POSTS, TABLES, USERS, Table
 from qamerge.operators.keys import bounded_broadcast, key_map, remap_reference
-from qamerge.sources.published import publication, publish, publish_attempt, read_published, write_attempt
+from qamerge.sources.published import publication, publish, publish_attempt, read_published, withdraw, write_attempt
 from qamerge.sources.raw import child_rows, current_posts, current_users, read_raw
 from qamerge.session import new_run_dir
 
@@ -85,9 +85,13 @@ def final_columns(spec: Table, merged: DataFrame) -> DataFrame:
 class LoadResult:
     table: str
     rows_written: int
-    orphan_references: int
+    orphans: dict[str, int]  # references without a target, per column
     attempt: str
 
+    @property
+    def orphan_references(self) -> int:
+        return sum(self.orphans.values())
+
 
 def build_key_maps(spark: SparkSession, sf_dir: str, out_dir: str, resume: bool = False) -> dict[str, DataFrame]:
     """Publish the users and posts key maps and return them read back from storage.
@@ -130,19 +134,34 @@ def load_table(spark: SparkSession, sf_dir: str, out_dir: str, key: str, maps: d
     written = spark.read.parquet(attempt)
     raw_refs = rows.agg(*[F.count(c) for c in fks]).first() if fks else []
     counts = written.agg(F.count(F.lit(1)), *[F.count(c.lower()) for c in fks]).first()
-    orphans = sum(raw_refs) - sum(counts[1:]) if fks else 0
-    result = LoadResult(key, int(counts[0]), int(orphans), attempt)
+    orphans = {c.lower(): raw - kept for c, raw, kept in zip(fks, raw_refs, counts[1:], strict=True)}
+    result = LoadResult(key, int(counts[0]), orphans, attempt)
     # The counts are published with the data so that a restarted run can report them.
     publish_attempt(spark, out_dir, key, attempt,
-                    {"rows_written": result.rows_written, "orphan_references": result.orphan_references})
+                    {"rows_written": result.rows_written, "orphans": orphans})
     return result
 
 
+def publish_orphan_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write and return (table_name, column_name, required, orphans) of every loaded table.
+
+    An orphan of a required column is a row that should have a parent and now has NULL.
+    """
+    rows = []
+    for key, spec in TABLES.items():
+        orphans = (publication(spark, out_dir, key) or {"info": {}})["info"].get("orphans", {})
+        rows += [(key, c.lower, bool(c.required), orphans[c.lower]) for c in spec.foreign_keys if c.lower in orphans]
+    report = spark.createDataFrame(rows, "table_name string, column_name string, required boolean, orphans long")
+    publish(report, out_dir, "orphan_report")
+    return report
+
+
 def load_one(spark: SparkSession, sf_dir: str, key: str, out_dir: str | None = None) -> DataFrame:
     """Run the load of one table (with the key maps it needs) and return the written table."""
     out_dir = out_dir or new_run_dir(spark, f"load_{key}")
     maps = build_key_maps(spark, sf_dir, out_dir)
     load_table(spark, sf_dir, out_dir, key, maps)
+    publish_orphan_report(spark, out_dir)
     return read_published(spark, out_dir, key)
 
 
@@ -179,18 +198,19 @@ def migrate(spark: SparkSession, sf_dir: str, out_dir: str, resume: bool = False
             rows_read = read_raw(spark, sf_dir, spec.raw).count()
             pub = publication(spark, out_dir, key) if resume else None
             if pub is not None and "rows_written" in pub["info"]:
-                report.append((key, rows_read, int(pub["info"]["rows_written"]),
-                               int(pub["info"]["orphan_references"]), "ok"))
+                report.append((key, rows_read, int(pub["info"]["rows_written"]), sum(pub["info"]["orphans"].values()), "ok"))
                 continue
             res = load_table(spark, sf_dir, out_dir, key, maps,
                              null_values=(null_values or {}).get(key))
             report.append((key, rows_read, res.rows_written, res.orphan_references, "ok"))
         except Exception:  # a failed table is reported, the others still load
             logging.getLogger(__name__).exception("loading %s failed", key)
+            withdraw(spark, out_dir, key)  # an earlier version may hold ids that no longer fit
             report.append((key, rows_read, 0, 0, "failed"))
     tables = {key: read_published(spark, out_dir, key) for key, *_rest, status in report if status == "ok"}
     violations = validate_tables(tables)
     publish(violations, out_dir, "validation_report")
+    publish_orphan_report(spark, out_dir)
     if strict:
         bad = read_published(spark, out_dir, "validation_report").where(F.col("violations") > 0).limit(1).count()
         if bad:
@@ -204,7 +224,13 @@ def migrate_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resume_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return migrate(spark, sf_dir, new_run_dir(spark, "resume_migration"), resume=True)
+    """Finish a migration that stopped in the middle of writing its third table."""
+    out_dir = new_run_dir(spark, "resume_migration")
+    maps = build_key_maps(spark, sf_dir, out_dir)
+    for key in LOAD_ORDER[:2]:
+        load_table(spark, sf_dir, out_dir, key, maps)
+    write_attempt(current_raw(spark, sf_dir, TABLES[LOAD_ORDER[2]]).limit(10), out_dir, LOAD_ORDER[2])
+    return migrate(spark, sf_dir, out_dir, resume=True)
 
 
 def load_users_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qamerge.model import CURRENT_ROW_ORDER, POSTS
-from qamerge.operators.keys import dense_ids
+from qamerge.plans.increment import extend_key_map
 from qamerge.plans.migrate import KEYMAP_TABLES, build_key_maps, final_columns, load_table, merged_rows
 from qamerge.session import new_run_dir, shared_dir
 from qamerge.sources.published import append_increment, publish, read_published
@@ -46,13 +46,7 @@ def merge_posts(spark: SparkSession, incoming: DataFrame, out_dir: str) -> DataF
                .select(*KEY, F.when(F.col("stored").isNull(), "inserted").otherwise("updated").alias("change")).checkpoint())
     if changes.isEmpty():
         return changes
-    ids = KEYMAP_TABLES["posts"]
-    known = read_published(spark, out_dir, ids)
-    new = changes.select(*KEY).join(known, KEY, "left_anti").checkpoint()
-    if not new.isEmpty():
-        last = known.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        append_increment(dense_ids(new, KEY, start=last + 1).select(*known.columns), out_dir, ids)
-    maps = {key: read_published(spark, out_dir, name) for key, name in KEYMAP_TABLES.items()}
+    maps = {"users": read_published(spark, out_dir, KEYMAP_TABLES["users"]), "posts": extend_key_map(newest, out_dir, KEYMAP_TABLES["posts"])}
     own = maps["posts"].join(changes, KEY, "left_semi")
     append_increment(final_columns(POSTS, merged_rows(POSTS, newest, own, maps)), out_dir, "posts")
     return changes

@@ -7,13 +7,14 @@ Whatever can't be loaded goes to the published ``quarantine`` table.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qamerge.model import TABLES
-from qamerge.plans.dump_ingest import conform_types, integer_value
+from qamerge.plans.dump_ingest import conform_types, integer_value, publish_quarantine
 from qamerge.plans.increment import one_element_per_key
 from qamerge.plans.migrate import migrate
 from qamerge.plans.quality import check_foreign_keys
@@ -43,13 +44,17 @@ def migrate_xml(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """
     staged = new_run_dir(spark, "xml_tables")
     lines = read_xml_files(spark, folder, f"{staged}/lines")
-    publish(quarantine(lines, unusable_id=integer_value(F.col("Id")).isNull()), out_dir, "quarantine")
+    quarantined = publish_quarantine(quarantine(lines, unusable_id=integer_value(F.col("Id")).isNull()), out_dir)
     read, kept = [], []
     for key, spec in TABLES.items():
         elements = f"{staged}/elements/{key}"
-        conform_types(parse_dump(lines, spec.name), spec.name).write.parquet(elements)
-        typed = spark.read.parquet(elements).where(F.col("originalid").isNotNull())
-        one_element_per_key(typed, key, keep="first").write.parquet(table_path(staged, spec.raw))
+        try:
+            conform_types(parse_dump(lines, spec.name), spec.name).write.parquet(elements)
+            typed = spark.read.parquet(elements).where(F.col("originalid").isNotNull())
+            one_element_per_key(typed, key, keep="first").write.parquet(table_path(staged, spec.raw))
+        except Exception:  # ``migrate`` reports the missing table as failed, the others still load
+            logging.getLogger(__name__).exception("reading the files of %s failed", key)
+            continue
         read.append(typed.select(F.lit(key).alias("table_name"), "archiveversion"))
         kept.append(spark.read.parquet(table_path(staged, spec.raw))
                     .select(F.lit(key).alias("table_name"), F.col("ArchiveVersion").alias("archiveversion")))
@@ -58,7 +63,7 @@ def migrate_xml(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     orphans = check_foreign_keys(spark, staged).withColumnRenamed("child_table", "table_name")
     files = lines.select("path").distinct().select(*_file_of_path()).where(F.col("table_name").isin(list(TABLES)))
     counts = [_by_file(union(read), "rows_read"),
-              _by_file(read_published(spark, out_dir, "quarantine").select(*_file_of_path()), "quarantined"),
+              _by_file(quarantined.select(*_file_of_path()), "quarantined"),
               _by_file(union(kept).join(loaded, "table_name", "left_semi"), "rows_written"),
               _by_file(orphans.join(loaded, "table_name", "left_semi"), "orphan_references")]
     return reduce(lambda a, b: a.join(b, FILE, "left"), counts, files).fillna(0)

@@ -88,7 +88,13 @@ def publication(spark: SparkSession, root: str, table: str) -> dict | None:
         return None
     row = newest[0].asDict()
     row["info"] = json.loads(row["info"] or "{}")
-    return row
+    return None if row["info"].get("withdrawn") else row
+
+
+def withdraw(spark: SparkSession, root: str, table: str) -> None:
+    """Make readers find no version of ``table`` until it is published again."""
+    if publication(spark, root, table) is not None:
+        publish_attempt(spark, root, table, "", {"withdrawn": True})
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:

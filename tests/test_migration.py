@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from qamerge.plans.migrate import LOAD_ORDER, load_one, migrate
-from qamerge.sources.published import publication, read_published, write_attempt
+from qamerge.model import POSTS
+from qamerge.plans.dump_ingest import read_dump_lines
+from qamerge.plans.increment import append_archives
+from qamerge.plans.migrate import LOAD_ORDER, build_key_maps, load_one, load_table, migrate
+from qamerge.plans.upsert import merge_posts, read_merged_posts
+from qamerge.sources.published import publication, read_published, withdraw, write_attempt
 from qamerge.sources.raw import read_raw
 
 
@@ -48,3 +53,53 @@ def test_a_grown_export_loads_into_the_same_folder(spark, sf0001):
     keys = lambda folder: read_raw(spark, folder, "qa_users").select("ArchiveVersion", "Id").distinct().count()
     assert load_one(spark, part, "users", out).count() == keys(part)
     assert load_one(spark, sf0001, "users", out).count() == keys(sf0001) > keys(part)
+
+
+def test_merging_posts_never_goes_back(spark, tmp_path):
+    """Made-up posts: an older, an equal, a newer and a new one, whose parent is new as well."""
+    out, folder = str(tmp_path / "merged"), str(tmp_path / "raw")
+    schema = "Id long, ArchiveVersion smallint, PostTypeId smallint, Score int, LastActivityDate timestamp_ntz, ParentId long, OwnerUserId long"
+    day = lambda d: datetime(2020, 1, d)
+
+    def posts(rows):
+        frame = spark.createDataFrame(rows, schema)
+        missing = [c for c in POSTS.xml_fields if c.name not in frame.columns]
+        return frame.select("*", *[F.lit(None).cast(c.spark_type()).alias(c.name) for c in missing])
+
+    stored = posts([(5, 1, 1, 3, day(5), None, 9), (6, 1, 2, 3, day(5), 5, 8), (7, 1, 2, 0, None, 5, None)])
+    stored.write.parquet(f"{folder}/qa_posts.parquet")
+    spark.createDataFrame([(9, 1)], "Id long, ArchiveVersion smallint").write.parquet(f"{folder}/qa_users.parquet")
+    load_table(spark, folder, out, "posts", build_key_maps(spark, folder, out))
+    incoming = posts([(5, 1, 1, 9, day(1), None, None), (6, 1, 2, 3, day(5), 5, 9), (7, 1, 2, 1, day(2), 3, 9), (3, 1, 1, 4, day(2), 77, 9),
+                      (3, 1, 1, 2, day(1), None, 9)])
+    assert sorted(map(tuple, merge_posts(spark, incoming, out).collect())) == [(1, 3, "inserted"), (1, 7, "updated")]
+    table = lambda: sorted((r.id, r.originalid, r.score, r.parentid, r.owneruserid) for r in read_merged_posts(spark, out).collect())
+    assert table() == [(1, 5, 3, None, 1), (2, 6, 3, 1, None), (3, 7, 1, 4, 1), (4, 3, 4, None, 1)]
+    before = publication(spark, out, "posts"), publication(spark, out, "keymap_posts")
+    assert merge_posts(spark, incoming, out).count() == 0
+    assert (publication(spark, out, "posts"), publication(spark, out, "keymap_posts")) == before
+
+
+def test_appending_archives_twice_adds_nothing(spark, sf0001, tmp_path):
+    out, lines = str(tmp_path), read_dump_lines(spark, sf0001)
+    migrate(spark, sf0001, out)
+    append_archives(spark, lines.where("path LIKE 'archive-4%'"), out)
+    append_archives(spark, lines, out)
+    counts = lambda: {key: read_published(spark, out, key).count() for key in ("users", "posts", "votes", "keymap_posts")}
+    once, posts = counts(), read_published(spark, out, "posts")
+    assert posts.select("archiveversion").distinct().count() == 5
+    assert posts.select("id").distinct().count() == posts.agg(F.max("id")).first()[0] == once["posts"] == once["keymap_posts"]
+    assert append_archives(spark, lines, out) == {} and counts() == once
+
+
+def test_orphans_are_reported_per_column_and_failed_tables_withdrawn(spark, sf0001, tmp_path):
+    out, folder = str(tmp_path / "out"), str(tmp_path / "raw")
+    comments = read_raw(spark, sf0001, "qa_comments").limit(50)
+    comments.withColumn("PostId", F.lit(-5).cast("long")).write.parquet(f"{folder}/qa_comments.parquet")
+    for table in ("qa_users", "qa_posts"):
+        read_raw(spark, sf0001, table).write.parquet(f"{folder}/{table}.parquet")
+    load_one(spark, folder, "comments", out)
+    report = {(r.table_name, r.column_name): (r.required, r.orphans) for r in read_published(spark, out, "orphan_report").collect()}
+    assert report["comments", "postid"] == (True, read_published(spark, out, "comments").count())
+    withdraw(spark, out, "comments")
+    assert publication(spark, out, "comments") is None
