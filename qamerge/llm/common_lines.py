@@ -16,17 +16,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from qamerge.llm.text import utf8
+from qamerge.llm.text import ROW, row_name, utf8
 from qamerge.session import shared_dir, table_path
 
 MIN_CHARS, MIN_DOCS = 40, 5
 BLANKS = b" \t\n\x0b\x0c\r"
-#: Names a row of ``docs``: two rows with one id and different texts have their own bitmaps.
-ROW = ["doc", "text_hash"]
 
 
 def line_hashes(text: bytes, min_chars: int) -> tuple[list[int], list[int]]:
@@ -44,11 +42,6 @@ def line_hashes(text: bytes, min_chars: int) -> tuple[list[int], list[int]]:
     return at, hashes
 
 
-def _row_names() -> list[Column]:
-    # Rows without an id count as one document with the least id of all.
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), F.xxhash64("text").alias("text_hash")]
-
-
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(hash, doc, text_hash, line) of every line that is long enough."""
 
@@ -63,7 +56,7 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
                     "doc": rows["doc"].take(owner), "text_hash": rows["text_hash"].take(owner),
                     "line": pa.array([i for at, _ in found for i in at], pa.int32())})
 
-    return (docs.select(*_row_names(), F.col("text").cast("binary").alias("text"))
+    return (docs.select(*row_name(), F.col("text").cast("binary").alias("text"))
             .mapInArrow(hashed, "hash long, doc long, text_hash long, line int"))
 
 
@@ -168,7 +161,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
         return pd.Series([apply_bitmap(t, k) for t, k in zip(texts, keep, strict=True)], dtype=object)
 
     bitmaps = keep_bitmaps(docs, min_chars, min_docs)
-    rows = docs.select(F.struct("*").alias("row"), *_row_names())
+    rows = docs.select(F.struct("*").alias("row"), *row_name())
     text = F.col("row.text")
     return (rows.join(bitmaps, ROW, "left")
             .select(F.col("row").alias("doc"),

@@ -20,6 +20,15 @@ def annotate(docs: DataFrame, found: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), found.alias("found"))
 
 
+#: Names a row: two rows with one id and different texts have different names.
+ROW = ["doc", "text_hash"]
+
+
+def row_name() -> list[Column]:
+    """The columns of ROW; rows without an id share the least id of all."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), F.xxhash64("text").alias("text_hash")]
+
+
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Byte offsets (start, end) of the white-space separated words of UTF-8 ``data``."""
     inside = np.zeros(len(data) + 2, np.int8)
