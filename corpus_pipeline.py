@@ -14,6 +14,7 @@ from qamerge.llm.contamination import find_benchmark_text
 from qamerge.llm.mixing import balanced_mix
 from qamerge.llm.near_duplicates import near_duplicates
 from qamerge.llm.secret_scan import count_pairs, log_ratios, redact, scan_secrets
+from qamerge.llm.text import ROW, row_name
 from qamerge.llm.toxicity import score_toxicity, train_toxicity
 from qamerge.session import new_run_dir, table_path
 
@@ -25,10 +26,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies, once; rows without an id stay."""
-    firsts = near_duplicates(docs.where(F.col("doc_id").isNotNull())).where("doc_id = class_id").select("doc_id").distinct()
-    return (docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where(F.col("doc_id").isNull())))
+    """Keep one document of each group of near copies, the one with the least id; exact repeats of its row go too."""
+    firsts = near_duplicates(docs).where("first").select(*ROW)
+    named = docs.select("*", *(c.alias(f"_{key}") for key, c in zip(ROW, row_name(), strict=True)))
+    kept = named.join(firsts, [named[f"_{key}"] == firsts[key] for key in ROW], "left_semi")
+    return kept.dropDuplicates([f"_{key}" for key in ROW]).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
