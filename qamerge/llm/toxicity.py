@@ -81,8 +81,8 @@ class ToxicityModel:
             if len(self._known) >= _CACHE:
                 self._known.clear()
             if self._coders is None:
-                self._coders = [compressor(d, 9, source_size=64, min_match=4, search_log=4, hash_log=15, chain_log=16,
-                                           window_log=18, strategy=zstandard.STRATEGY_BTOPT).compress
+                self._coders = [compressor(d, 9, source_size=64, min_match=4, search_log=12, hash_log=17, chain_log=21,
+                                           window_log=21, strategy=zstandard.STRATEGY_BTOPT).compress
                                 for d in (self.toxic, self.ordinary)]
             toxic, ordinary = self._coders
             window = window_of(word)
@@ -123,9 +123,10 @@ def build_dictionaries(counts: DataFrame, least: int = 3, contrast: float = 5.0,
                        ordinary_words: int = 4000) -> tuple[bytes, bytes]:
     """Dictionary contents, the most typical words last.
 
-    A word is toxic if ``least`` toxic texts hold it, ``contrast`` times as large
-    a share as of the others, and its excess there is too large for chance: by the Chernoff bound, fewer than one of all words tested
-    would get as far.  So a rare language keeps its words, however many toxic
+    A word is toxic if ``least`` toxic texts hold it, ``contrast`` times as
+    large a share as of the others, and its excess there is too large for
+    chance: by the Chernoff bound, fewer than one of all words tested would get
+    as far.  So a rare language keeps its words, however many toxic
     texts the other ones have.
     """
     totals = counts.where(F.col("word") == "").first()
