@@ -152,26 +152,27 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window_words: int
     Returns (doc, found): the document's row and a struct of ``n_words``,
     ``hits`` (0-based indexes of the words inside occurrences) and ``items``
     (sorted ids of the items that occur).  Null and empty texts have no words
-    and no hits; without any benchmark words nothing is hit.
+    and no hits; without any benchmark words nothing is hit.  Words of an item
+    without an id are hit like others, but it is not among ``items``.
 
     The windows reach the executors in passes of about ``windows_per_pass``,
     so what is broadcast has a fixed bound however large the benchmark is.
     """
     spark = docs.sparkSession
+    shared_dir(spark)
 
-    @F.udf("array<binary>")
-    def windows(text):
-        return sorted(item_windows(fold_words(text), window_words))
+    @F.pandas_udf("array<binary>")
+    def windows(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: sorted(item_windows(fold_words(text), window_words)))
 
-    all_windows = (benchmark.where(F.col("item_id").isNotNull())
-                   .select(F.col("item_id").cast("string").alias("item"), F.explode(windows("text")).alias("w"))
-                   .distinct())
+    all_windows = (benchmark.select(F.col("item_id").cast("string").alias("item"), F.explode(windows("text")).alias("w"))
+                   .distinct().checkpoint())
     passes = -(-all_windows.count() // windows_per_pass) or 1
     result = None
     for k in range(passes):
         patterns = defaultdict(list)
         for row in all_windows.where(F.pmod(F.xxhash64("w"), F.lit(passes)) == k).collect():
-            patterns[bytes(row["w"])].append(row["item"])
+            patterns[bytes(row["w"])] += [row["item"]] if row["item"] is not None else []
         shared = spark.sparkContext.broadcast(dict(patterns))
         search = _searching(shared)
         if result is None:
@@ -183,7 +184,6 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window_words: int
                 F.array_sort(F.array_union("found.hits", "more.hits")).alias("hits"),
                 F.array_sort(F.array_union("found.items", "more.items")).alias("items")).alias("found"))
         if passes > 1:
-            shared_dir(spark)
             result = result.checkpoint()
     return result
 

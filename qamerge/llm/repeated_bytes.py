@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qamerge.llm.blocks import PACKED, by_bucket, contains, found_elsewhere, gathered, in_blocks, pack, per_block, unpack
+from qamerge.llm.blocks import BLOCK_BYTES, PACKED, by_bucket, contains, found_elsewhere, gathered, in_blocks, pack, per_block, unpack
 from qamerge.llm.repeated_windows import covered, intervals
 from qamerge.llm.text import mix, utf8, window_hashes
-from qamerge.session import table_path
+from qamerge.session import shared_dir, table_path
 
-LENGTH = 400
+LENGTH, OWN = 400, -1
 RESULT = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -36,45 +36,55 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
+def _halves(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all substrings of half the length, and of all strings."""
+    half = -(-length // 2)
+    anchors = window_hashes(_VALUES[data], half)
+    # Two halves, which overlap if the length is odd, tell a string apart.
+    apart = length - half
+    return anchors, mix(anchors[:len(anchors) - apart] * np.uint64(5) + anchors[apart:])
+
+
 class Segments:
-    """The strings of one block of texts, in runs with one anchor."""
+    """The strings of one block of texts, in runs with one anchor: where each run starts, and how many strings it has."""
 
     def __init__(self, texts: list[bytes], length: int):
-        self.texts, self.length = texts, length
         sizes = np.array([len(t) for t in texts], np.int64)
-        self.offsets = np.cumsum(sizes) - sizes
-        letters = _VALUES[np.frombuffer(b"".join(texts), np.uint8)]
-        half = -(-length // 2)
-        anchors = window_hashes(letters, half)
-        del letters
-        # Two halves, which overlap if the length is odd, tell a string apart.
-        apart = length - half
-        self.hashes = mix(anchors[:len(anchors) - apart] * np.uint64(5) + anchors[apart:])
+        offsets = np.cumsum(sizes) - sizes
+        anchors, hashes = _halves(np.frombuffer(b"".join(texts), np.uint8), length)
         low = np.uint64(2**32 - 1)
         places = np.arange(len(anchors), dtype=np.uint64)
-        at = (_least((anchors & ~low) | places, length - half + 1) & low).astype(np.int64) if len(self.hashes) else places
-        inside = np.zeros(len(self.hashes) + 1, np.int8)
+        at = (_least((anchors & ~low) | places, length // 2 + 1) & low).astype(np.int64) if len(hashes) else places
+        inside = np.zeros(len(hashes) + 1, np.int8)
         long = sizes >= length
-        inside[self.offsets[long]] += 1
-        ends = (self.offsets + sizes - length + 1)[long]
+        inside[offsets[long]] += 1
+        ends = (offsets + sizes - length + 1)[long]
         np.subtract.at(inside, ends, 1)
-        valid = np.cumsum(inside[:-1]).astype(bool) if len(self.hashes) else np.zeros(0, bool)
+        valid = np.cumsum(inside[:-1]).astype(bool) if len(hashes) else np.zeros(0, bool)
         new = valid.copy()
         if len(new):
             new[1:] &= (at[1:] != at[:-1]) | ~valid[:-1]
-            new[np.intersect1d(self.offsets[long], np.arange(len(new)), assume_unique=False)] = True
+            new[np.intersect1d(offsets[long], np.arange(len(new)), assume_unique=False)] = True
         self.first = np.flatnonzero(new)
         stop = np.r_[self.first[1:], len(valid)]
         self.count = np.add.reduceat(valid.astype(np.int64), self.first) if len(self.first) else stop[:0]
         last = self.first + self.count - 1
         self.anchor = anchors[at[self.first]] if len(self.first) else anchors[:0]
-        self.content = mix(self.hashes[self.first] * np.uint64(3) + mix(self.hashes[last])
+        self.content = mix(hashes[self.first] * np.uint64(3) + mix(hashes[last])
                            + self.count.astype(np.uint64))
 
-    def strings(self, chosen: np.ndarray) -> np.ndarray:
-        """Start positions of all strings in the chosen segments."""
-        first, count = self.first[chosen], self.count[chosen]
-        return np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+def string_starts(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Start positions of all strings in some segments."""
+    return np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+
+def string_hashes(data: np.ndarray, first: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all strings in some segments, reading only the bytes under them."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    under = count + length - 1
+    return _halves(data[string_starts(first, under)], length)[1][string_starts(np.cumsum(under) - under, count)]
 
 
 def _twice(values: np.ndarray) -> np.ndarray:
@@ -83,26 +93,32 @@ def _twice(values: np.ndarray) -> np.ndarray:
     return count[back] > 1
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, digest: bool = False) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, digest: bool = False,
+                          block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     ``docs`` has (doc_id, text); more columns are ignored.  Texts count as
     UTF-8, null as empty; strings never cross documents, and all are judged on
     the input.  Returns (doc_id, n_bytes, removed, kept): byte intervals, end
-    exclusive, and the bytes left, or their SHA-256 with ``digest``.
+    exclusive, and the bytes left, or their SHA-256 with ``digest``.  A task
+    reads about ``block_bytes`` of text.
     """
-    blocks, n = in_blocks(docs)
-    read = lambda rows: Segments([utf8(t) for t in rows["text"].to_pylist()], length)
+    shared_dir(docs.sparkSession)
+    blocks, n = in_blocks(docs, block_bytes)
 
     def send_segments(block, rows, _):
-        s = read(rows)
+        s = Segments([utf8(t) for t in rows["text"].to_pylist()], length)
         content, index = np.unique(s.content, return_index=True)
         anchor = s.anchor[index]
         order = np.argsort(anchor, kind="stable")
         packed = by_bucket(block, anchor[order], n)
         sizes = np.cumsum([len(h) // 8 for h in packed["hashes"].to_pylist()])[:-1]
         parts = np.split(content[order], sizes) if len(packed) else []
-        return packed.append_column("contents", pa.array([p.tobytes() for p in parts], pa.binary()))
+        packed = packed.append_column("contents", pa.array([p.tobytes() for p in parts], pa.binary()))
+        # The block keeps its own segments in a last row, so that no later step hashes the texts again.
+        own = {"block": [block], "bucket": [OWN], "hashes": [pack(s.content)],
+               "contents": [np.stack([s.first, s.count]).astype("<i4").tobytes()]}
+        return pa.concat_tables([packed, pa.table(own, packed.schema)])
 
     def compare_segments(rows: pa.Table) -> pa.Table:
         anchors = [unpack(h) for h in rows["hashes"].to_pylist()]
@@ -117,24 +133,36 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, digest: bool =
                          "same": pa.array([pick(k, same) for k in used], pa.binary()),
                          "hashes": pa.array([pick(k, mixed) for k in used], pa.binary())})
 
+    def opened(rows, returned):
+        """The texts of a block, and its segments: start, number of strings, content."""
+        own = returned.filter(pa.compute.equal(returned["kind"], "own"))
+        first, count = np.frombuffer(own["places"][0].as_py(), "<i4").reshape(2, -1).astype(np.int64)
+        return [utf8(t) for t in rows["text"].to_pylist()], first, count, unpack(own["hashes"][0].as_py())
+
+    def of_kind(returned, kind):
+        return gathered(returned.filter(pa.compute.equal(returned["kind"], kind)))
+
     def send_strings(block, rows, returned):
-        if not len(rows) or not len(returned):
+        mixed = of_kind(returned, "mixed")
+        if not len(rows) or not len(mixed):
             return by_bucket(block, np.zeros(0, np.uint64), n)
-        s = read(rows)
-        return by_bucket(block, np.unique(s.hashes[s.strings(contains(gathered(returned), s.content))]), n)
+        texts, first, count, content = opened(rows, returned)
+        chosen = contains(mixed, content)
+        return by_bucket(block, np.unique(string_hashes(np.frombuffer(b"".join(texts), np.uint8), first[chosen], count[chosen],
+                                                        length)), n)
 
     def finish(block, rows, returned):
-        s = read(rows)
-        same = returned.filter(pa.compute.equal(returned["kind"], "same"))
-        mixed = returned.filter(pa.compute.equal(returned["kind"], "mixed"))
-        strings = returned.filter(pa.compute.equal(returned["kind"], "string"))
-        hit = np.zeros(len(s.hashes), bool)
-        hit[s.strings(contains(gathered(same), s.content) | _twice(s.content))] = True
-        at = s.strings(contains(gathered(mixed), s.content))
-        values = s.hashes[at]
-        hit[at[contains(gathered(strings), values) | _twice(values)]] = True
+        texts, first, count, content = opened(rows, returned)
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        hit = np.zeros(len(data), bool)
+        same = contains(of_kind(returned, "same"), content) | _twice(content)
+        hit[string_starts(first[same], count[same])] = True
+        mixed = contains(of_kind(returned, "mixed"), content)
+        values = string_hashes(data, first[mixed], count[mixed], length)
+        hit[string_starts(first[mixed], count[mixed])[contains(of_kind(returned, "string"), values) | _twice(values)]] = True
+        sizes = np.array([len(t) for t in texts], np.int64)
         out = []
-        for text, start in zip(s.texts, s.offsets.tolist(), strict=True):
+        for text, start in zip(texts, (np.cumsum(sizes) - sizes).tolist(), strict=True):
             mask = covered(hit[start:start + max(0, len(text) - length + 1)], length, len(text))
             kept = np.frombuffer(text, np.uint8)[~mask].tobytes() if mask.any() else text
             out.append((len(text), [{"start": a, "end": b} for a, b in intervals(mask).tolist()],
@@ -143,12 +171,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, digest: bool =
                          "removed": pa.array([r[1] for r in out], pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))),
                          "kept": pa.array([r[2] for r in out], pa.binary())})
 
-    segments = (per_block(blocks, None, send_segments, PACKED + ", contents binary")
-                .groupBy("bucket").applyInArrow(compare_segments, "block long, same binary, hashes binary"))
-    strings = found_elsewhere(per_block(blocks, segments.select("block", "hashes"), send_strings, PACKED))
-    kind = lambda frame, name, column="hashes": frame.select("block", F.lit(name).alias("kind"), F.col(column).alias("hashes"))
-    returned = (kind(segments, "same", "same").unionByName(kind(segments, "mixed"))
-                .unionByName(kind(strings, "string")))
+    sent = per_block(blocks, None, send_segments, PACKED + ", contents binary").checkpoint()
+    segments = (sent.where(F.col("bucket") != OWN).groupBy("bucket")
+                .applyInArrow(compare_segments, "block long, same binary, hashes binary").checkpoint())
+    kind = lambda frame, name, column="hashes", places=None: frame.select(
+        "block", F.lit(name).alias("kind"), F.col(column).alias("hashes"), F.lit(None).cast("binary").alias("places")
+        if places is None else F.col(places).alias("places"))
+    returned = kind(sent.where(F.col("bucket") == OWN), "own", places="contents").unionByName(kind(segments, "mixed"))
+    strings = found_elsewhere(per_block(blocks, returned, send_strings, PACKED))
+    returned = returned.unionByName(kind(segments, "same", "same")).unionByName(kind(strings, "string"))
     return per_block(blocks, returned, finish, RESULT)
 
 

@@ -2,7 +2,7 @@
 
 Two Markov models of neighbouring characters, one of random strings and one of
 ordinary identifiers, are learnt from what the known formats mark and leave.
-A long token is a secret if the random model explains it better by a margin.
+A token is a secret if the random model explains it better by a margin.
 """
 
 from __future__ import annotations
@@ -50,9 +50,14 @@ def _split(text: str) -> tuple[list[str], list[tuple[int, int, str]]]:
     return secrets, others
 
 
-def _may_be_random(token: str, least: int = 20) -> bool:
-    """Long tokens with digits are judged; all others count as ordinary."""
-    return len(token) >= least and any(map(str.isdigit, token))
+def _may_be_random(token: str, least: int = 16) -> bool:
+    """Shorter tokens, and numbers, can't be told from ordinary ones."""
+    return len(token) >= least and not token.isdigit()
+
+
+def _is_ordinary(token: str) -> bool:
+    """Whether the ordinary model learns from a token: long ones with digits may be keys."""
+    return not _may_be_random(token) or not any(map(str.isdigit, token))
 
 
 def count_pairs(docs: DataFrame) -> np.ndarray:
@@ -63,7 +68,7 @@ def count_pairs(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch["text"].to_pylist():
                 secrets, others = _split(text or "")
-                for k, tokens in enumerate((secrets, [t for _, _, t in others if not _may_be_random(t)])):
+                for k, tokens in enumerate((secrets, [t for _, _, t in others if _is_ordinary(t)])):
                     if tokens:
                         data = np.frombuffer("\n".join(tokens).encode(), np.uint8)
                         pairs = _CODE[data[:-1]] * _N + _CODE[data[1:]]
@@ -91,14 +96,18 @@ def log_ratios(counts: np.ndarray, weight: float = 200.0) -> np.ndarray:
     return np.log(chance[0]) - np.log(chance[1])
 
 
-def find_secrets(text: str | None, ratios: np.ndarray, margin: float = 1.0) -> list[tuple[int, int, int]]:
-    """All secret spans: known formats, and long tokens that look random by ``margin`` nats a character."""
+def find_secrets(text: str | None, ratios: np.ndarray, evidence: float = 12.0, margin: float = 0.5) -> list[tuple[int, int, int]]:
+    """All secret spans: known formats, and tokens that look random; a null text has none.
+
+    The log-likelihood ratio of a token must reach ``evidence`` nats in all, so
+    short ones need more for each character, and ``margin`` a character.
+    """
     text = text or ""
     found = known_secrets(text)
     for start, end, token in _split(text)[1]:
         if _may_be_random(token):
             code = _CODE[np.frombuffer(token.encode(), np.uint8)]
-            if ratios[code[:-1], code[1:]].mean() > margin:
+            if ratios[code[:-1], code[1:]].sum() > max(evidence, margin * len(code)):
                 found.append((start, 3, end))
     return sorted(found)
 
