@@ -17,9 +17,9 @@ All functions take every exported version of posts and users and use the
 current one.
 
 Plan shape: the type, accepted-answer and tag filters are pushed into a first
-scan that finds candidate questions; only their versions, and those of their
-accepted answers and authors, are ranked.  Questions are joined once to answer
-and author and only then fanned out over the pair list.  The pair list is at
+scan that finds candidate questions; a second one fetches the versions of these
+and of their accepted answers, and both the pair list and the latencies come
+from that.  Questions are fanned out over the pair list last.  The pair list is at
 most ``top_n`` rows, so it is the only side that is always broadcast; the tag
 containment join becomes an equi-join on exploded tokens instead of a nested loop.
 """
@@ -32,41 +32,57 @@ from pyspark.sql import functions as F
 from qamerge.functions import (clamp_non_negative, has_tag, hours_between, raw_tag_tokens,
                                round_half_away, safe_correlation, tag_token_count, text_preview)
 from qamerge.model import CURRENT_ROW_ORDER
-from qamerge.sources.raw import current_matches, first_of, read_raw, version_order
+from qamerge.sources.raw import KEY, current_matches, first_of, read_raw, version_order
 
 DEFAULT_TAG = "postgresql"
 EXCLUDED_TOKENS = ["", " ", "  "]
 QUESTION = ["archiveversion", "question_id"]
 
 
+def _answered(tag: str, post: str = "") -> Column:
+    """Whether a post is a question with an accepted answer id that carries ``tag``."""
+    return ((F.col(f"{post}PostTypeId") == 1) & F.col(f"{post}AcceptedAnswerId").isNotNull()
+            & has_tag(f"{post}Tags", tag))
+
+
 def answered_questions(posts: DataFrame, tag: str) -> DataFrame:
     """Questions with an accepted answer id (the answer need not exist) carrying ``tag``."""
-    wanted = (F.col("PostTypeId") == 1) & F.col("AcceptedAnswerId").isNotNull() & has_tag("Tags", tag)
-    return current_matches(posts, wanted, CURRENT_ROW_ORDER["qa_posts"])
+    return current_matches(posts, _answered(tag), CURRENT_ROW_ORDER["qa_posts"])
 
 
-def _with_answer_and_author(questions: DataFrame, posts: DataFrame, users: DataFrame, answer: list[Column],
-                            author: list[Column]) -> DataFrame:
-    """Join questions to their accepted answers and the authors of those, where both exist.
+def _questions_and_answers(posts: DataFrame, tag: str, *extra: Column) -> DataFrame:
+    """(archiveversion, question_id, question, answer): the questions of ``answered_questions`` and their accepted answers.
 
-    ``answer`` and ``author`` are the columns wanted of each.
-
-    One ranking per question picks the current answer first, then the current
-    version of its author.  Versions without an author take part in it, so an
-    outdated version never stands in for a current one whose author is missing.
+    ``question`` and ``answer`` are the current rows of the two posts;
+    ``answer`` is NULL where no such post exists.  ``extra`` columns are added
+    to both.  All versions of both posts are fetched in one pass and meet in
+    one group per question, so a plan that uses the result twice shuffles once.
     """
-    profiles = users.select(
-        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("owneruserid"),
-        version_order(CURRENT_ROW_ORDER["qa_users"]).alias("_author"),
-        *author)
-    answers = posts.select(
-        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("answer_id"),
-        version_order(CURRENT_ROW_ORDER["qa_posts"]).alias("_answer"), F.col("PostTypeId").alias("_type"),
-        F.col("OwnerUserId").alias("owneruserid"), *answer)
-    versions = (questions.join(answers, ["archiveversion", "answer_id"])
-                .join(profiles, ["archiveversion", "owneruserid"], "left"))
-    return (first_of(versions, QUESTION, ["_answer", "_author"])
-            .where((F.col("_type") == 2) & F.col("_author").isNotNull()).drop("_type", "_answer", "_author"))
+    # Every exported version of a question may name another answer.
+    candidates = posts.where(_answered(tag)).select(
+        "ArchiveVersion", F.col("Id").alias("question_id"), F.explode(F.array("Id", "AcceptedAnswerId")).alias("Id"))
+    version = F.struct(*CURRENT_ROW_ORDER["qa_posts"], "Id", "PostTypeId", "AcceptedAnswerId", "OwnerUserId",
+                       "CreationDate", "Tags", *extra)
+    versions = (posts.select("ArchiveVersion", "Id", version.alias("version")).join(candidates, KEY)
+                .groupBy(F.col("ArchiveVersion").alias("archiveversion"), "question_id")
+                .agg(F.collect_set("version").alias("versions")))
+
+    def current(post: Column) -> Column:
+        return F.array_max(F.filter("versions", lambda v: v["Id"] == post))
+
+    return (versions.withColumn("question", current(F.col("question_id")))
+            .where(_answered(tag, "question."))
+            .withColumn("answer", current(F.col("question.AcceptedAnswerId"))).drop("versions"))
+
+
+def _with_author(answered: DataFrame, users: DataFrame, *author: str) -> DataFrame:
+    """Add the ``author`` columns of each accepted answer's author; rows without answer or author go."""
+    answers = (answered.where(F.col("answer.PostTypeId") == 2)
+               .select("*", F.col("question.AcceptedAnswerId").alias("answer_id"),
+                       F.col("answer.OwnerUserId").alias("owneruserid")))
+    profiles = users.select(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("owneruserid"),
+                            version_order(CURRENT_ROW_ORDER["qa_users"]).alias("_author"), *author)
+    return first_of(answers.join(profiles, ["archiveversion", "owneruserid"]), QUESTION, ["_author"]).drop("_author")
 
 
 def tag_cooccurrence(posts: DataFrame, tag: str = DEFAULT_TAG, top_n: int = 50) -> DataFrame:
@@ -75,8 +91,11 @@ def tag_cooccurrence(posts: DataFrame, tag: str = DEFAULT_TAG, top_n: int = 50)
     A token repeated in one question counts each time, as splitting the tag
     string does.  Returns ``tag1, tag2, pair_count``.
     """
-    tokens = (answered_questions(posts, tag)
-              .select(F.explode(raw_tag_tokens("Tags")).alias("tag2")))
+    return _top_pairs(answered_questions(posts, tag), "Tags", tag, top_n)
+
+
+def _top_pairs(questions: DataFrame, tags: str, tag: str, top_n: int) -> DataFrame:
+    tokens = questions.select(F.explode(raw_tag_tokens(tags)).alias("tag2"))
     counted = (tokens.where(~F.col("tag2").isin([tag] + EXCLUDED_TOKENS))
                .groupBy("tag2").agg(F.count(F.lit(1)).alias("pair_count")))
     return (counted.orderBy(F.col("pair_count").desc(), F.col("tag2").asc())
@@ -84,23 +103,17 @@ def tag_cooccurrence(posts: DataFrame, tag: str = DEFAULT_TAG, top_n: int = 50)
             .select(F.lit(tag).alias("tag1"), "tag2", "pair_count"))
 
 
-def _latency_rows(posts: DataFrame, users: DataFrame, tag: str) -> DataFrame:
-    """One row per answered anchor question whose accepted answer and its author exist."""
-    q = answered_questions(posts, tag).select(
-        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
-        F.col("AcceptedAnswerId").alias("answer_id"), F.col("CreationDate").alias("q_date"),
-        F.col("Tags").alias("tags"))
-    return (_with_answer_and_author(q, posts, users, [F.col("CreationDate").alias("a_date")],
-                                    [F.col("Reputation").alias("reputation")])
-            .withColumn("hours_to_answer", clamp_non_negative(hours_between("q_date", "a_date")))
-            .withColumn("tag_rows", tag_token_count("tags")))
-
-
 def answer_latency(posts: DataFrame, users: DataFrame, tag: str = DEFAULT_TAG,
                    top_n: int = 50, pairs: DataFrame | None = None) -> DataFrame:
     """One row per (pair, question) with hours to the accepted answer and the responder's reputation."""
-    pairs = pairs if pairs is not None else tag_cooccurrence(posts, tag, top_n)
-    rows = _latency_rows(posts, users, tag)
+    answered = _questions_and_answers(posts, tag)
+    pairs = pairs if pairs is not None else _top_pairs(answered, "question.Tags", tag, top_n)
+    rows = (_with_author(answered, users, "Reputation")
+            .select(*QUESTION, "answer_id", "owneruserid", F.col("Reputation").alias("reputation"),
+                    F.col("question.Tags").alias("tags"),
+                    clamp_non_negative(hours_between("question.CreationDate", "answer.CreationDate"))
+                    .alias("hours_to_answer"))
+            .withColumn("tag_rows", tag_token_count("tags")))
     # Each question meets each of its distinct tokens once; the pair list is at
     # most top_n rows, so broadcasting it is bounded whatever the data size.
     exploded = rows.withColumn("tag2", F.explode(F.array_distinct(raw_tag_tokens("tags"))))
@@ -110,7 +123,8 @@ def answer_latency(posts: DataFrame, users: DataFrame, tag: str = DEFAULT_TAG,
                          "reputation", "hours_to_answer", "tag_rows")
 
 
-def _pair_stats(latency: DataFrame, min_count: int, median) -> DataFrame:
+def _pair_stats(latency: DataFrame, top_n: int, min_count: int, median) -> DataFrame:
+    """Statistics per pair; there are at most ``top_n`` pairs, so the limit only spares a range shuffle."""
     hours, rep = F.col("hours_to_answer"), F.col("reputation").cast("double")
     stats = (latency.groupBy("tag1", "tag2").agg(
         F.count(F.lit(1)).alias("question_count"),
@@ -122,7 +136,7 @@ def _pair_stats(latency: DataFrame, min_count: int, median) -> DataFrame:
         F.stddev_pop(hours).alias("sd_h"),
         F.stddev_pop(rep).alias("sd_r"))
         .where(F.col("question_count") >= min_count))
-    return (stats.orderBy(F.col("question_count").desc(), F.col("avg_hours").asc_nulls_last(), F.col("tag2"))
+    return (stats.orderBy(F.col("question_count").desc(), F.col("avg_hours").asc_nulls_last(), F.col("tag2")).limit(top_n)
             .select("tag1", "tag2", "question_count",
                     round_half_away("avg_hours", 2).alias("avg_hours_to_answer"),
                     round_half_away("median_hours", 2).alias("median_hours_to_answer"),
@@ -145,7 +159,7 @@ def tag_pair_reputation(posts: DataFrame, users: DataFrame, tag: str = DEFAULT_T
                         min_count: int = 5, weighting: str = "tag_rows") -> DataFrame:
     """Latency and reputation statistics per tag pair with exact, interpolated medians."""
     rows = _weighted(answer_latency(posts, users, tag, top_n), weighting)
-    return _pair_stats(rows, min_count, lambda c: F.percentile(c, F.lit(0.5)))
+    return _pair_stats(rows, top_n, min_count, lambda c: F.percentile(c, F.lit(0.5)))
 
 
 def approx_tag_pair_reputation(posts: DataFrame, users: DataFrame, tag: str = DEFAULT_TAG,
@@ -158,7 +172,7 @@ def approx_tag_pair_reputation(posts: DataFrame, users: DataFrame, tag: str = DE
     all of its values in one task.
     """
     rows = _weighted(answer_latency(posts, users, tag, top_n), weighting)
-    return _pair_stats(rows, min_count, lambda c: F.percentile_approx(c, F.lit(0.5), F.lit(accuracy)))
+    return _pair_stats(rows, top_n, min_count, lambda c: F.percentile_approx(c, F.lit(0.5), F.lit(accuracy)))
 
 
 def answer_latency_regression(posts: DataFrame, users: DataFrame, tag: str = DEFAULT_TAG,
@@ -192,14 +206,10 @@ def lowest_scored_accepted_answers(posts: DataFrame, users: DataFrame, tag: str
     of the whole input.  Bodies are cut to their previews as they are read,
     so no shuffle carries a whole body.
     """
-    q = answered_questions(posts, tag).select(
-        F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
-        F.col("AcceptedAnswerId").alias("answer_id"))
-    joined = _with_answer_and_author(
-        q, posts, users,
-        [F.col("Score").alias("score"), F.col("CreationDate").alias("answer_date"),
-         text_preview("Body", preview_chars).alias("body_preview")],
-        [F.col("DisplayName").alias("user_name"), F.col("Reputation").alias("reputation")])
+    answered = _questions_and_answers(posts, tag, text_preview("Body", preview_chars).alias("body_preview"))
+    joined = _with_author(answered, users, "DisplayName", "Reputation").select(
+        *QUESTION, "answer_id", F.col("answer.Score").alias("score"), F.col("DisplayName").alias("user_name"),
+        F.col("Reputation").alias("reputation"), F.col("answer.CreationDate").alias("answer_date"), "answer.body_preview")
     return (joined.orderBy(F.col("score").asc(), "archiveversion", "answer_id", "question_id")
             .limit(limit)
             .select("archiveversion", "answer_id", "score", "user_name", "reputation", "answer_date",
