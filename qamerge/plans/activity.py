@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qamerge.functions import clamp_non_negative, hours_between, micros_between, month_start
+from qamerge.operators.quantiles import exact_quantiles
+from qamerge.session import shared_dir
 from qamerge.sources.raw import child_rows, current_posts, current_users
 
 QKEY = ["archiveversion", "question_id"]
@@ -194,8 +196,12 @@ def reputation_band_latency(posts: DataFrame, users: DataFrame) -> DataFrame:
             .select(F.when(F.col("reputation") >= 1, F.floor(F.log10(F.col("reputation").cast("double"))))
                     .otherwise(0).cast("int").alias("band"),
                     clamp_non_negative(hours_between("q_date", "a_date")).alias("hours")))
-    return rows.groupBy("band").agg(F.count(F.lit(1)).alias("questions"), F.avg("hours").alias("avg_hours"),
-                                    F.percentile("hours", F.lit(0.5)).alias("median_hours"))
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint()  # both aggregations below read it
+    # There are few bands, so one of them can hold most answers: its median is not left to one task.
+    medians = exact_quantiles(rows, ["band"], "hours", [0.5]).select("band", F.col("q0").alias("median_hours"))
+    return (rows.groupBy("band").agg(F.count(F.lit(1)).alias("questions"), F.avg("hours").alias("avg_hours"))
+            .join(medians, "band", "left"))
 
 
 def duplicate_question_links(links: DataFrame, posts: DataFrame) -> DataFrame:
