@@ -27,7 +27,7 @@ system account that owns a large share of the rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qamerge.session import shared_dir
@@ -79,6 +79,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def spread_nulls(reference: str, row_key: str) -> Column:
+    """A reference whose NULLs become one of 512 ids far below all real ones.
+
+    They match nothing, as NULL does, but an outer join no longer sends all
+    of them to one task.  ``row_key`` is a column unique to each row.
+    """
+    return F.coalesce(F.col(reference), F.lit(-(2**62)) - F.pmod(F.xxhash64(row_key), F.lit(512)))
+
+
 def remap_reference(rows: DataFrame, km: DataFrame, column: str, salt_col: str,
                     archive_col: str = "archiveversion", on_missing: str = "null") -> DataFrame:
     """Replace ``column`` (an old id of the same archive) by its new id from ``km``.

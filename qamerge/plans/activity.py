@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qamerge.functions import clamp_non_negative, hours_between, micros_between, month_start
+from qamerge.operators.keys import spread_nulls
 from qamerge.operators.quantiles import exact_quantiles
 from qamerge.session import shared_dir
 from qamerge.sources.raw import child_rows, current_posts, current_users
@@ -75,7 +76,7 @@ def question_lifecycle(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """One timeline row per question."""
     q = _questions(posts).select(
         F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
-        F.col("AcceptedAnswerId").alias("answer_id"), F.col("CreationDate").alias("created"),
+        spread_nulls("AcceptedAnswerId", "Id").alias("answer_id"), F.col("CreationDate").alias("created"),
         F.col("ClosedDate").alias("closed"), F.col("LastActivityDate").alias("last_activity"))
     first_answer = (_answers(posts).where(F.col("ParentId").isNotNull())
                     .groupBy(F.col("ArchiveVersion").alias("archiveversion"), F.col("ParentId").alias("question_id"))

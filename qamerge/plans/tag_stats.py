@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qamerge.functions import clamp_non_negative, clean_tag_set, hours_between
+from qamerge.operators.keys import spread_nulls
 from qamerge.sources.raw import child_rows, current_posts
 
 QKEY = ["archiveversion", "question_id"]
@@ -53,7 +54,7 @@ def accepted_answer_rate_by_tag(posts: DataFrame) -> DataFrame:
     """Per tag: questions, those whose accepted answer exists, and the share."""
     q = questions(posts).select(
         F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
-        F.col("AcceptedAnswerId").alias("answer_id"), clean_tag_set("Tags").alias("tags"))
+        spread_nulls("AcceptedAnswerId", "Id").alias("answer_id"), clean_tag_set("Tags").alias("tags"))
     flagged = (q.join(_answer_keys(posts).withColumn("exists", F.lit(1)), ["archiveversion", "answer_id"], "left")
                .select(F.explode("tags").alias("tag"), F.col("exists").isNotNull().cast("long").alias("ok")))
     return (flagged.groupBy("tag").agg(F.count(F.lit(1)).alias("questions"), F.sum("ok").alias("accepted"))
