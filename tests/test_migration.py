@@ -11,8 +11,9 @@ from qamerge.model import POSTS
 from qamerge.plans.dump_ingest import read_dump_lines
 from qamerge.plans.increment import append_archives
 from qamerge.plans.migrate import LOAD_ORDER, build_key_maps, load_one, load_table, migrate
+from qamerge.plans.profiles import merge_profiles
 from qamerge.plans.upsert import merge_posts, read_merged_posts
-from qamerge.sources.published import publication, read_published, withdraw, write_attempt
+from qamerge.sources.published import publication, publish, read_published, withdraw, write_attempt
 from qamerge.sources.raw import read_raw
 
 
@@ -103,3 +104,22 @@ def test_orphans_are_reported_per_column_and_failed_tables_withdrawn(spark, sf00
     assert report["comments", "postid"] == (True, read_published(spark, out, "comments").count())
     withdraw(spark, out, "comments")
     assert publication(spark, out, "comments") is None
+
+
+def test_merging_people_loses_no_row_and_is_stable(spark, tmp_path):
+    """Made-up users: account 7 on two sites, a tie on account 8, the system user and one without an account."""
+    merged, people, again = (str(tmp_path / name) for name in ("merged", "people", "again"))
+    user = "id long, archiveversion smallint, reputation int, displayname string, accountid long"
+    publish(spark.createDataFrame([(1, 1, 5, "a", 7), (2, 2, 9, "b", 7), (3, 1, 4, "c", 8), (4, 2, 4, "d", 8), (5, 1, 1, "e", -1),
+                                   (6, 2, 1, "f", -1), (7, 2, None, None, None)], user), merged, "users")
+    publish(spark.createDataFrame([(1, 1, 4), (2, None, 1), (3, 6, None)], "id long, owneruserid long, lasteditoruserid long"), merged, "posts")
+    for table in ("comments", "badges", "votes", "posthistory"):
+        publish(spark.createDataFrame([(1, 1), (2, 2), (3, None), (4, 7)], "id long, userid long"), merged, table)
+    first = sorted(map(tuple, merge_profiles(spark, merged, people).collect()))
+    assert first == [(2, "b", 2, [1, 2], 14, 1, 2, 2, 2, 2), (3, "c", 2, [1, 2], 8, 0, 0, 0, 0, 0), (5, "e", 1, [1], 1, 0, 0, 0, 0, 0),
+                     (6, "f", 1, [2], 1, 1, 0, 0, 0, 0), (7, None, 1, [2], None, 0, 1, 1, 1, 1)]
+    rows = lambda folder, table: sorted(map(tuple, read_published(spark, folder, table).collect()))
+    assert rows(people, "posts") == [(1, 2, 3), (2, None, 2), (3, 6, None)]
+    assert rows(people, "person_ids") == [(1, 2), (2, 2), (3, 3), (4, 3), (5, 5), (6, 6), (7, 7)]
+    assert sorted(map(tuple, merge_profiles(spark, people, again).collect())) == first
+    assert all(rows(again, table) == rows(people, table) for table in ("posts", "comments", "badges", "votes", "posthistory"))
