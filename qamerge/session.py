@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every column costs more than half of the
+    # time it takes to build a plan; tracebacks still name the line.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -10,16 +10,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from qamerge.model import CURRENT_ROW_ORDER
+from qamerge.model import CURRENT_ROW_ORDER, TABLES, Table
 from qamerge.session import table_path
 
 KEY = ["ArchiveVersion", "Id"]
 
 
+def _raw_schema(spec: Table) -> T.StructType:
+    fields = [T.StructField(name, spec.column(name).spark_type()) for name in spec.xml_field_order]
+    return T.StructType([fields[0], T.StructField("ArchiveVersion", T.ShortType()), *fields[1:]])
+
+
+RAW_SCHEMAS = {spec.raw: _raw_schema(spec) for spec in TABLES.values()}
+
+
 def read_raw(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
-    """Read one raw table (e.g. ``qa_posts``) from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(sf_dir, table))
+    """Read one raw table (e.g. ``qa_posts``) from a folder of Parquet tables.
+
+    The tables of the model are read with their declared columns, which saves
+    a job that opens files only to find out their types.
+    """
+    reader = spark.read.schema(RAW_SCHEMAS[table]) if table in RAW_SCHEMAS else spark.read
+    return reader.parquet(table_path(sf_dir, table))
 
 
 def current_rows(df: DataFrame, order: tuple[str, ...], key: list[str] = KEY) -> DataFrame:
