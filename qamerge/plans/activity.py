@@ -9,7 +9,7 @@ the optimizer's join selection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from qamerge.functions import clamp_non_negative, hours_between, micros_between, month_start
@@ -124,34 +124,38 @@ def bounty_summary(votes: DataFrame) -> DataFrame:
                  F.min("CreationDate").alias("first_bounty")))
 
 
+def day_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of ``(archiveversion, user_id, ts)`` events within each user's day: start, end, events."""
+    user_day = ["archiveversion", "user_id", "day"]
+    in_order = Window.partitionBy(*user_day).orderBy("ts")
+    return (_numbered(events.withColumn("day", F.col("ts").cast("date")), in_order, "ts", "ts", gap_minutes)
+            .groupBy(*user_day, "session_no")
+            .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("events")).drop("session_no"))
+
+
+def stitch_sessions(local: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Join the ``day_sessions`` of each user that go on across midnight."""
+    user = ["archiveversion", "user_id"]
+    return (_numbered(local, Window.partitionBy(*user).orderBy("start"), "start", "end", gap_minutes).groupBy(*user, "session_no")
+            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+                 F.sum("events").cast("long").alias("events"))
+            .select(*user, F.col("session_no").cast("int"), "session_start", "session_end", "events"))
+
+
+def _numbered(rows: DataFrame, in_order: WindowSpec, start: str, end: str, gap_minutes: int) -> DataFrame:
+    """Adds ``session_no``, which grows where a row starts more than the gap after the end of the one before."""
+    apart = micros_between(F.lag(end).over(in_order), F.col(start)) > gap_minutes * 60_000_000
+    return (rows.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
+            .withColumn("session_no", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("_new"))
+
+
 def sessionize(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of ``(archiveversion, user_id, ts)`` events split by gaps above ``gap_minutes``.
 
     Two passes keep a very active user from becoming one huge task: sessions
-    are first formed within each (user, day), then day-local sessions are
-    stitched across midnight when the gap between them is within the limit.
-    The second window only sees day-local sessions, not raw events.
+    are first formed within each day, and only those are put in order per user.
     """
-    gap = F.lit(gap_minutes * 60_000_000)
-    user = ["archiveversion", "user_id"]
-    e = events.withColumn("day", F.col("ts").cast("date"))
-    w_day = Window.partitionBy(*user, "day").orderBy("ts")
-    local = (e.withColumn("prev", F.lag("ts").over(w_day))
-             .withColumn("new", F.when(F.col("prev").isNull(), 1)
-                         .when(micros_between(F.col("prev"), F.col("ts")) > gap, 1).otherwise(0))
-             .withColumn("local_no", F.sum("new").over(w_day.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy(*user, "day", "local_no")
-             .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("events")))
-    w_user = Window.partitionBy(*user).orderBy("start")
-    stitched = (local.withColumn("prev_end", F.lag("end").over(w_user))
-                .withColumn("new", F.when(F.col("prev_end").isNull(), 1)
-                            .when(micros_between(F.col("prev_end"), F.col("start")) > gap, 1).otherwise(0))
-                .withColumn("session_no", F.sum("new").over(w_user.rowsBetween(Window.unboundedPreceding, 0))))
-    return (stitched.groupBy(*user, "session_no")
-            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"),
-                 F.sum("events").cast("long").alias("events"))
-            .select("archiveversion", "user_id", F.col("session_no").cast("int"), "session_start",
-                    "session_end", "events"))
+    return stitch_sessions(day_sessions(events, gap_minutes), gap_minutes)
 
 
 def user_activity_events(posts: DataFrame, comments: DataFrame) -> DataFrame:

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from qamerge.functions import clean_tag_set, day_start, hour_start, hours_between
 from qamerge.model import CURRENT_ROW_ORDER
-from qamerge.plans.activity import sessionize
+from qamerge.plans.activity import day_sessions, stitch_sessions
 from qamerge.sources.raw import current_rows
-from qamerge.streaming.sinks import BATCH_COL, ChangelogSink, all_batches, latest_per_key, run_available
+from qamerge.streaming.sinks import BATCH_COL, ChangelogSink, all_batches, batches_of_same_days, latest_per_key, run_available
 
 KEY = ["ArchiveVersion", "Id"]
 
@@ -49,21 +49,26 @@ def vote_tallies(votes: DataFrame, root: str) -> DataFrame:
 
 def refreshed_groups(stream: DataFrame, root: str, name: str, group: str, values: str,
                      touched: Callable[[DataFrame, DataFrame], DataFrame],
-                     compute: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+                     compute: Callable[[DataFrame, DataFrame], DataFrame], day: str | None = None) -> DataFrame:
     """Keep results per group current while rows arrive in any order; returns the final results.
 
     Every batch stores its rows.  ``touched(rows, new)`` names the groups that
     its ``new`` rows can change, given all ``rows`` so far, and
     ``compute(rows, groups)`` gives the results of these groups, which replace
     their earlier ones.  ``group`` and ``values`` declare the result columns.
+    Where all rows of a group are of one day, ``day`` names the date column:
+    a batch then reads only earlier batches that have rows of its own days,
+    so its work does not grow with the age of the stream.
     """
     keys = [c.split()[0] for c in group.split(", ")]
     out, ck = _paths(root, name)
-    arrivals = ChangelogSink(f"{root}/{name}/arrived")
+    arrivals = ChangelogSink(f"{root}/{name}/arrived", day=day)
 
     def refresh(batch: DataFrame, batch_id: int) -> DataFrame:
         arrivals(batch, batch_id)
-        stored = all_batches(batch.sparkSession, arrivals.root, batch.schema)
+        spark = batch.sparkSession
+        stored = (batches_of_same_days(spark, arrivals.root, batch_id, day) if day
+                  else all_batches(spark, arrivals.root, batch.schema))
         rows = stored.drop(BATCH_COL)
         groups = touched(rows, stored.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)).distinct()
         # A group that has lost all its results leaves one row that says so.
@@ -134,10 +139,10 @@ def edit_activity_windows(history: DataFrame, root: str) -> DataFrame:
 
     edits = (history.where(F.col("PostHistoryTypeId").isin(4, 5, 6))
              .select(F.col("ArchiveVersion").alias("archiveversion"), "Id", "UserId",
-                     day_start("CreationDate").alias("window_start")))
+                     day_start("CreationDate").alias("window_start"), F.to_date("CreationDate").alias("date")))
     return refreshed_groups(edits, root, "edit_activity", "archiveversion smallint, window_start timestamp_ntz",
                             "edits bigint, editors bigint, system_edits bigint",
-                            lambda rows, new: new.select(*day), compute)
+                            lambda rows, new: new.select(*day), compute, day="date")
 
 
 def comment_quarantine(comments: DataFrame, posts: DataFrame, root: str) -> DataFrame:
@@ -172,16 +177,21 @@ def comment_quarantine(comments: DataFrame, posts: DataFrame, root: str) -> Data
 
 
 def user_sessions(comments: DataFrame, root: str, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of commenting per user; late events extend and join sessions as they would in batch."""
-    user = ["archiveversion", "user_id"]
+    """Sessions of commenting per user; late events extend and join sessions as they would in batch.
+
+    Each batch renews the sessions within the days it touches; reading the
+    result joins those that go on across midnight.
+    """
+    user_day = ["archiveversion", "user_id", "day"]
 
     def compute(rows: DataFrame, groups: DataFrame) -> DataFrame:
-        events = rows.join(groups, user, "left_semi").dropDuplicates(["archiveversion", "Id"]).drop("Id")
-        return sessionize(events, gap_minutes).drop("session_no")
+        events = rows.join(groups, user_day, "left_semi").dropDuplicates(["archiveversion", "Id"])
+        return day_sessions(events, gap_minutes)
 
     events = (comments.where(F.col("UserId").isNotNull() & F.col("CreationDate").isNotNull())
               .select(F.col("ArchiveVersion").alias("archiveversion"), "Id", F.col("UserId").alias("user_id"),
-                      F.col("CreationDate").alias("ts")))
-    return refreshed_groups(events, root, "user_sessions", "archiveversion smallint, user_id bigint",
-                            "session_start timestamp_ntz, session_end timestamp_ntz, events bigint",
-                            lambda rows, new: new.select(*user), compute)
+                      F.col("CreationDate").alias("ts"), F.to_date("CreationDate").alias("day")))
+    local = refreshed_groups(events, root, "user_sessions", "archiveversion smallint, user_id bigint, day date",
+                             "start timestamp_ntz, end timestamp_ntz, events bigint",
+                             lambda rows, new: new.select(*user_day), compute, day="day")
+    return stitch_sessions(local, gap_minutes).drop("session_no")
