@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qamerge.llm.blocks import BLOCK_BYTES, PACKED, by_bucket, contains, found_elsewhere, gathered, in_blocks, pack, per_block, unpack
+from qamerge.llm.blocks import BLOCK_BYTES, PACKED, by_bucket, contains, gathered, in_blocks, pack, per_block, unpack
 from qamerge.llm.repeated_windows import covered, intervals
 from qamerge.llm.text import mix, utf8, window_hashes
 from qamerge.session import shared_dir, table_path
@@ -93,6 +93,19 @@ def _twice(values: np.ndarray) -> np.ndarray:
     return count[back] > 1
 
 
+def in_fixed_order(rows: pa.Table) -> pa.Table:
+    """Documents of a block in the order that positions refer to; a shuffle may deliver them in any other."""
+    return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _flags_by_bucket(returned: pa.Table) -> np.ndarray:
+    """For each distinct string of a block, in order of its hash, whether another block has it."""
+    sizes = [np.frombuffer(p, np.int64).tolist() for p in returned["places"].to_pylist()]
+    flags = [np.unpackbits(np.frombuffer(h, np.uint8), count=size) for h, (_, size) in zip(returned["hashes"].to_pylist(), sizes, strict=True)]
+    order = sorted(range(len(sizes)), key=lambda i: sizes[i][0])
+    return np.concatenate([flags[i] for i in order]).astype(bool) if order else np.zeros(0, bool)
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, digest: bool = False,
                           block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else.
@@ -107,7 +120,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, digest: bool =
     blocks, n = in_blocks(docs, block_bytes)
 
     def send_segments(block, rows, _):
-        s = Segments([utf8(t) for t in rows["text"].to_pylist()], length)
+        s = Segments([utf8(t) for t in in_fixed_order(rows)["text"].to_pylist()], length)
         content, index = np.unique(s.content, return_index=True)
         anchor = s.anchor[index]
         order = np.argsort(anchor, kind="stable")
@@ -133,6 +146,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, digest: bool =
                          "same": pa.array([pick(k, same) for k in used], pa.binary()),
                          "hashes": pa.array([pick(k, mixed) for k in used], pa.binary())})
 
+    def compare_strings(rows: pa.Table) -> pa.Table:
+        # A block sends a string once, so a repeated one is in another block.  One bit for each goes back.
+        strings = [unpack(h) for h in rows["hashes"].to_pylist()]
+        parts = np.split(_twice(np.concatenate(strings)), np.cumsum([len(x) for x in strings])[:-1])
+        places = [np.array([b, len(p)], np.int64).tobytes() for b, p in zip(rows["bucket"].to_pylist(), parts, strict=True)]
+        return pa.table({"block": rows["block"], "hashes": pa.array([np.packbits(p).tobytes() for p in parts], pa.binary()),
+                         "places": pa.array(places, pa.binary())})
+
     def opened(rows, returned):
         """The texts of a block, and its segments: start, number of strings, content."""
         own = returned.filter(pa.compute.equal(returned["kind"], "own"))
@@ -146,12 +167,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, digest: bool =
         mixed = of_kind(returned, "mixed")
         if not len(rows) or not len(mixed):
             return by_bucket(block, np.zeros(0, np.uint64), n)
-        texts, first, count, content = opened(rows, returned)
+        texts, first, count, content = opened(in_fixed_order(rows), returned)
         chosen = contains(mixed, content)
         return by_bucket(block, np.unique(string_hashes(np.frombuffer(b"".join(texts), np.uint8), first[chosen], count[chosen],
                                                         length)), n)
 
     def finish(block, rows, returned):
+        rows = in_fixed_order(rows)
         texts, first, count, content = opened(rows, returned)
         data = np.frombuffer(b"".join(texts), np.uint8)
         hit = np.zeros(len(data), bool)
@@ -159,7 +181,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, digest: bool =
         hit[string_starts(first[same], count[same])] = True
         mixed = contains(of_kind(returned, "mixed"), content)
         values = string_hashes(data, first[mixed], count[mixed], length)
-        hit[string_starts(first[mixed], count[mixed])[contains(of_kind(returned, "string"), values) | _twice(values)]] = True
+        elsewhere = _flags_by_bucket(returned.filter(pa.compute.equal(returned["kind"], "string")))
+        _, back, copies = np.unique(values, return_inverse=True, return_counts=True)
+        hit[string_starts(first[mixed], count[mixed])[(elsewhere | (copies > 1))[back]]] = True
         sizes = np.array([len(t) for t in texts], np.int64)
         out = []
         for text, start in zip(texts, (np.cumsum(sizes) - sizes).tolist(), strict=True):
@@ -178,8 +202,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, digest: bool =
         "block", F.lit(name).alias("kind"), F.col(column).alias("hashes"), F.lit(None).cast("binary").alias("places")
         if places is None else F.col(places).alias("places"))
     returned = kind(sent.where(F.col("bucket") == OWN), "own", places="contents").unionByName(kind(segments, "mixed"))
-    strings = found_elsewhere(per_block(blocks, returned, send_strings, PACKED))
-    returned = returned.unionByName(kind(segments, "same", "same")).unionByName(kind(strings, "string"))
+    strings = (per_block(blocks, returned, send_strings, PACKED).groupBy("bucket")
+               .applyInArrow(compare_strings, "block long, hashes binary, places binary"))
+    returned = returned.unionByName(kind(segments, "same", "same")).unionByName(kind(strings, "string", places="places"))
     return per_block(blocks, returned, finish, RESULT)
 
 
