@@ -72,20 +72,25 @@ def _current_table(spark: SparkSession, sf_dir: str, table: Table) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every raw reference, of the fifteen declared ones, with no target in its archive."""
-    parents = {key: _current_table(spark, sf_dir, TABLES[key]).select(
+    """Every raw reference, of the fifteen declared ones, with no target in its archive.
+
+    Any version of a parent proves that it exists, and copies of a child are
+    dropped only from what was found, so no task gathers the keys of a table.
+    """
+    parents = {key: read_raw(spark, sf_dir, TABLES[key].raw).select(
         F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("missing_id"))
         for key in ("users", "posts")}
     frames = []
     for child_key, column in FOREIGN_KEYS:
-        child = _current_table(spark, sf_dir, TABLES[child_key])
+        raw = TABLES[child_key].raw
+        child = current_posts(spark, sf_dir) if raw == "qa_posts" else read_raw(spark, sf_dir, raw)
         refs = child.where(F.col(column.name).isNotNull()).select(
             F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("child_id"),
             F.col(column.name).alias("missing_id"))
         frames.append(refs.join(parents[column.references], ["archiveversion", "missing_id"], "left_anti")
                       .select(F.lit(child_key).alias("child_table"), F.lit(column.lower).alias("fk_column"),
                               "archiveversion", "child_id", "missing_id"))
-    return _union(frames)
+    return _union(frames).dropDuplicates(["child_table", "fk_column", "archiveversion", "child_id"])
 
 
 def value_domain_violations(df: DataFrame, table: Table, names_lower: bool = False) -> DataFrame:

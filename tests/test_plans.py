@@ -39,3 +39,8 @@ def test_no_python_evaluation_in_the_analytics(spark, sf001):
     for job in jobs:
         plan = _plan(job(spark, sf001))
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_foreign_key_check_drops_copies_only_from_what_it_finds(spark, sf001):
+    plan = quality.check_foreign_keys(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
