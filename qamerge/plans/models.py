@@ -8,14 +8,17 @@ learned from counts.  Questions whose Id is divisible by 5 are held out.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qamerge.functions import clean_tag_set, hours_between
+from qamerge.session import shared_dir
 from qamerge.sources.raw import current_posts, current_users
 
 QKEY = ["archiveversion", "question_id"]
@@ -90,16 +93,59 @@ def accepted_answer_model(posts: DataFrame, users: DataFrame) -> DataFrame:
     return scored.select(*QKEY, vector_to_array("probability")[1].alias("probability"))
 
 
+BLOCK = 5000  # questions scored together
+
 # Words of any script and length, with inner dots and hyphens and closing signs: "c", "c++", "node.js".
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}_]+(?:[.\-][\p{L}\p{M}\p{N}_]+)*[+#]*"
 
 
 def question_words(posts: DataFrame) -> DataFrame:
-    """Distinct lower-case words of each question's title and whole body (HTML tags removed)."""
+    """(archiveversion, question_id, tags, words): the tags of each question, and the distinct lower-case
+    words of its title and whole body (HTML tags removed)."""
     text = F.lower(F.concat_ws(" ", F.col("Title"), F.regexp_replace(F.coalesce("Body", F.lit("")), "<[^>]*>", " ")))
     return (posts.where(F.col("PostTypeId") == 1)
             .select(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
-                    F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0))).alias("word")))
+                    F.coalesce(clean_tag_set("Tags"), F.expr("cast(array() as array<string>)")).alias("tags"),
+                    F.array_distinct(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)).alias("words")))
+
+
+def _best_tags(questions: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+    """The ``k`` tags of each question with the highest score: archiveversion, question_id, rank, tag, score, is_actual.
+
+    Questions are scored in blocks.  A block fetches the weights of each of
+    its words once, however many of its questions have the word.
+    """
+    blocks = -(-questions.count() // BLOCK) or 1
+    questions = questions.withColumn("block", F.pmod(F.xxhash64(*QKEY), F.lit(blocks)))
+    fetched = (questions.select(F.col("block").alias("for_block"), F.explode("words").alias("word")).distinct()
+               .join(weights, "word"))
+
+    def score(asked: pa.Table, known: pa.Table) -> pa.Table:
+        rows = []
+        if len(asked) and len(known):
+            tags, tag = np.unique(known["tag"].to_numpy(), return_inverse=True)
+            prior = np.zeros(len(tags))
+            prior[tag] = known["prior"].to_numpy()
+            order = np.argsort(word := known["word"].to_numpy(), kind="stable")
+            tag, w = tag[order], known["w"].to_numpy()[order]
+            names, start = np.unique(word[order], return_index=True)
+            span = dict(zip(names, zip(start, [*start[1:], len(order)])))
+            for archive, question, actual, words in zip(*(asked[c].to_pylist() for c in (*QKEY, "tags", "words"))):
+                found = [slice(*span[x]) for x in words if x in span]
+                if found:
+                    linked = np.concatenate([tag[x] for x in found])
+                    evidence = np.bincount(linked, np.concatenate([w[x] for x in found]), len(tags))
+                    some = np.flatnonzero(evidence)
+                    value = evidence[some] / len(words) + prior[some]
+                    for rank, i in enumerate(np.lexsort((some, -value))[:k], 1):
+                        name = tags[some[i]]
+                        rows.append((archive, question, rank, name, float(value[i]), name in actual))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, (
+            pa.int16(), pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.bool_()))],
+            names=[*QKEY, "rank", "tag", "score", "is_actual"])
+
+    return questions.groupBy("block").cogroup(fetched.groupBy("for_block")).applyInArrow(
+        score, "archiveversion smallint, question_id long, rank int, tag string, score double, is_actual boolean")
 
 
 def tag_suggestion(posts: DataFrame, k: int = 5) -> DataFrame:
@@ -112,34 +158,21 @@ def tag_suggestion(posts: DataFrame, k: int = 5) -> DataFrame:
     its words; the top ``k`` are returned with whether the question actually
     carries the tag.
     """
-    questions = posts.where(F.col("PostTypeId") == 1)
-    tags = questions.select(F.col("ArchiveVersion").alias("archiveversion"), F.col("Id").alias("question_id"),
-                            F.explode(clean_tag_set("Tags")).alias("tag"))
-    words = question_words(posts)
-    train_tags, train_words = tags.where(~held_out(tags)), words.where(~held_out(words))
-    n = train_tags.select(*QKEY).distinct().agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
-    tag_n = train_tags.groupBy("tag").agg(F.count(F.lit(1)).alias("tag_n"))
-    word_n = (train_words.join(train_tags.select(*QKEY).distinct(), QKEY, "left_semi")
-              .groupBy("word").agg(F.count(F.lit(1)).alias("word_n")))
-    pair_n = (train_words.join(train_tags, QKEY).groupBy("word", "tag").agg(F.count(F.lit(1)).alias("pair_n")))
-    weights = (pair_n.join(word_n, "word").join(tag_n, "tag").withColumn("_one", F.lit(1))
-               .join(F.broadcast(n), "_one")  # one row
-               .select("word", "tag", (F.log(F.col("pair_n") * F.col("n") / (F.col("word_n") * F.col("tag_n")))
-                                       * F.col("pair_n") / (F.col("pair_n") + 1)).alias("w"))
+    shared_dir(posts.sparkSession)
+    questions = question_words(posts).checkpoint()
+    train = questions.where(~held_out(questions) & (F.size("tags") > 0))
+    n = train.count()
+    count = F.count(F.lit(1))
+    tag_n = train.select(F.explode("tags").alias("tag")).groupBy("tag").agg(count.alias("tag_n"))
+    word_n = train.select(F.explode("words").alias("word")).groupBy("word").agg(count.alias("word_n"))
+    pair_n = (train.select("tags", F.explode("words").alias("word")).select("word", F.explode("tags").alias("tag"))
+              .groupBy("word", "tag").agg(count.alias("pair_n")))
+    weights = (pair_n.join(word_n, "word").join(tag_n, "tag")
+               .select("word", "tag", (F.log(F.col("pair_n") * F.lit(n) / (F.col("word_n") * F.col("tag_n")))
+                                       * F.col("pair_n") / (F.col("pair_n") + 1)).alias("w"),
+                       F.log(F.col("tag_n") / F.lit(n)).alias("prior"))
                .where(F.col("w") > 0))
-    prior = (tag_n.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one")
-             .select("tag", F.log(F.col("tag_n") / F.col("n")).alias("prior")))
-    test_words = words.where(held_out(words))
-    n_words = test_words.groupBy(*QKEY).agg(F.count(F.lit(1)).alias("n_words"))
-    scores = (test_words.join(weights, "word").groupBy(*QKEY, "tag").agg(F.sum("w").alias("evidence"))
-              .join(n_words, QKEY).join(prior, "tag")
-              .select(*QKEY, "tag", (F.col("evidence") / F.col("n_words") + F.col("prior")).alias("score")))
-    w = Window.partitionBy(*QKEY).orderBy(F.col("score").desc(), F.col("tag"))
-    top = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    actual = tags.where(held_out(tags)).withColumn("is_actual", F.lit(True))
-    return (top.join(actual, [*QKEY, "tag"], "left")
-            .select(*QKEY, F.col("rank").cast("int"), "tag", "score",
-                    F.coalesce("is_actual", F.lit(False)).alias("is_actual")))
+    return _best_tags(questions.where(held_out(questions)), weights, k)
 
 
 def accepted_answer_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,3 +27,8 @@ def test_tag_suggestion_beats_the_most_frequent_tag(spark, sf001):
     top1 = tag_suggestion(posts).where(F.col("rank") == 1)
     precision = top1.agg(F.avg(F.col("is_actual").cast("double"))).first()[0]
     assert precision is not None and precision > 0.3
+
+
+def test_tag_scores_are_summed_where_the_questions_are(spark, sf001):
+    plan = tag_suggestion(current_posts(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(archiveversion" not in plan  # no row for each question and tag is sent around
