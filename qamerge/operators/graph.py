@@ -67,7 +67,8 @@ def pagerank(edges: DataFrame, group: str = "g", damping: float = 0.85, tol: flo
     endpoints.  Iterates until the largest relative change of any rank is
     below ``tol``; the remaining error is then below about
     ``tol * damping / (1 - damping)`` (6e-6 for the defaults).  Ranks of each
-    group sum to 1.
+    group sum to 1.  Tables of nodes are joined by merging: broadcasting them
+    would pass each round's ranks through the driver.
     """
     nodes = (edges.select(group, F.col("src").alias("node"))
              .unionByName(edges.select(group, F.col("dst").alias("node"))).distinct())
@@ -77,32 +78,25 @@ def pagerank(edges: DataFrame, group: str = "g", damping: float = 0.85, tol: flo
     edges = _cut(edges.join(out_deg.withColumnRenamed("node", "src"), [group, "src"]), 0)
     ranks = nodes.join(sizes, group).select(group, "node", "deg", "n", (F.lit(1.0) / F.col("n")).alias("rank"))
     ranks = _cut(ranks, 0)
-    cached = None
-    for i in range(1, max_iterations + 1):
-        contrib = (edges.join(ranks.select(group, F.col("node").alias("src"), "rank"), [group, "src"])
+    for _ in range(max_iterations):
+        contrib = (edges.join(ranks.select(group, F.col("node").alias("src"), "rank").hint("merge"), [group, "src"])
                    .groupBy(group, F.col("dst").alias("node"))
                    .agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow")))
         dangling = ranks.where(F.col("deg") == 0).groupBy(group).agg(F.sum("rank").alias("dangling"))
         # One row per group: a bounded broadcast.
-        new = (ranks.join(contrib, [group, "node"], "left").join(F.broadcast(dangling), group, "left")
+        new = (ranks.join(contrib.hint("merge"), [group, "node"], "left").join(F.broadcast(dangling), group, "left")
                .select(group, "node", "deg", "n",
                        (F.lit(1 - damping) / F.col("n")
                         + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
                                             + F.coalesce("dangling", F.lit(0.0)) / F.col("n"))).alias("rank"),
                        F.col("rank").alias("old")))
-        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.cache()
+        new = new.checkpoint(eager=True)  # keeps the plan, and what each task reports about it, small
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("d")).first()["d"]
         ranks = new.drop("old")
-        if cached is not None:
-            cached.unpersist()
-        cached = new if i % CHECKPOINT_EVERY else None
         if delta is None or delta < tol:
             break
     else:
         raise RuntimeError("page ranks did not settle")
-    if cached is not None:
-        ranks = ranks.checkpoint()
-        cached.unpersist()
     return ranks.select(group, "node", "rank")
 
 

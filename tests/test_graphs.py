@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 from golden import posts_df
 
-from qamerge.operators.graph import label_propagation
+from qamerge.operators.graph import label_propagation, pagerank
 from qamerge.plans.graphs import _link_edges, duplicate_clusters, post_link_rank, user_interaction_components
 from qamerge.sources.raw import child_rows, current_posts
 
@@ -83,3 +84,19 @@ def test_pagerank_matches_power_iteration(spark, sf001):
         assert abs(sum(got[(av, v)] for v in nodes) - 1) < 1e-6
         for v in nodes:
             assert abs(got[(av, v)] - rank[v]) <= 1e-4 * rank[v]
+
+
+def test_pagerank_does_not_broadcast_its_nodes(spark, monkeypatch):
+    edges = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (1, 3, 1), (1, 3, 4)], "g int, src long, dst long")
+    plans, frame = [], type(edges)
+    checkpoint = frame.checkpoint
+
+    def recorded(self, *args, **kwargs):
+        out = checkpoint(self, *args, **kwargs)
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    pagerank(edges).collect()
+    rounds = [p for p in plans if "inflow" in p]
+    assert rounds and not any(re.search(r"BroadcastHashJoin \[g#\w+, ", p) for p in rounds)
