@@ -13,7 +13,7 @@ import pytest
 
 from qamerge.operators.quantiles import exact_quantiles
 from qamerge.plans.dump_ingest import derive_schema
-from qamerge.plans.similar_questions import related_questions
+from qamerge.plans.similar_questions import _crowds, related_questions
 from qamerge.plans.site_reports import rolling_responders, store_daily_responders
 from qamerge.sources.published import read_published
 
@@ -52,6 +52,28 @@ def test_related_questions_find_nearly_all_exact_ones(spark, sf001):
     assert sorted(j for _, _, j in got[10**6 + 3]) == [10**6 + x for x in (0, 1, 2, 4, 5)]
 
 
+def test_words_that_many_questions_share_are_split_into_small_crowds(spark):
+    rng = random.Random(3)
+    rows = [(i, [1, 2, *rng.sample(range(3, 40), 3)] if i % 10 else [1, 2]) for i in range(600)]
+    crowds = _crowds(spark.createDataFrame(rows, "group long, words array<long>"), 50).collect()
+    together = defaultdict(lambda: (set(), set()))
+    for r in crowds:
+        for i, takes_part in enumerate((r.asks, r.answers)):
+            if takes_part:
+                together[tuple(r.key), r.asking, r.answering][i].add(r.group)
+    assert max(len(s) for pair in together.values() for s in pair) <= 100
+    # Questions without further words are compared with all that have theirs.
+    assert {a for asks, answers in together.values() if 10 in asks for a in answers} == set(range(600))
+
+
+def test_related_questions_are_found_in_split_crowds(spark, sf001):
+    questions = spark.read.parquet(f"{sf001}/qa_site_questions.parquet").select("Id", "Title", "Body")
+    exact = exact_neighbours([tuple(r) for r in questions.collect()])
+    wanted = {(i, j): s for i, found in exact.items() for s, j in found[:5]}
+    found = {(r.question_id, r.related_id) for r in related_questions(questions, crowd=20).collect()}
+    assert len(found & set(wanted)) >= 0.95 * len(wanted)
+
+
 def test_quantiles_of_groups_that_span_many_slices(spark):
     rng = random.Random(2)
     values = {("hot", 1): [rng.choice([rng.random(), 5.0, -3.0]) for _ in range(3000)], ("one", 1): [7.5], ("two", 2): [1.0, 2.0]}
