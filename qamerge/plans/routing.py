@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qamerge.functions.tags import clean_tag_set
 from qamerge.session import shared_dir
 from qamerge.sources.raw import current_posts, read_raw
 
+# Counts kept beside each user of a tag's list; users of a list, and sets of tags, that are compared at a time.
+KNOWN, PART, SETS = 64, 64, 8000
+NOBODY = pa.table({"archiveversion": pa.array([], pa.int16()), "tags": pa.array([], pa.list_(pa.string())),
+                   "user_id": pa.array([], pa.int64()), "known": pa.array([], pa.int64())})
+
 
 def tag_experience(posts: DataFrame, users: DataFrame) -> DataFrame:
     """(archiveversion, tag, user_id, answers): accepted answers of each user to questions with the tag."""
@@ -23,33 +31,118 @@ def tag_experience(posts: DataFrame, users: DataFrame) -> DataFrame:
             .join(known, ["archiveversion", "user_id"], "left_semi"))
 
 
+def tag_rankings(experience: DataFrame) -> DataFrame:
+    """``experience`` with each user's place in the list of their tag, most answers first.
+
+    ``largest`` has the user's ``KNOWN`` tags with most answers; no other tag
+    of the user has more answers than ``rest``.
+    """
+    user = ["archiveversion", "user_id"]
+    by_answers = Window.partitionBy("archiveversion", "tag").orderBy(F.desc("answers"), "user_id")
+    counts = F.sort_array(F.collect_list(F.struct("answers", "tag")), asc=False)
+    profiles = (experience.groupBy(*user).agg(counts.alias("counts"))
+                .select(*user, F.slice("counts", 1, KNOWN).alias("largest"),
+                        F.coalesce(F.get("counts", F.lit(KNOWN))["answers"], F.lit(0)).alias("rest")))
+    return experience.withColumn("at", F.row_number().over(by_answers)).join(profiles, user)
+
+
+def sum_over_sets(sets: pa.Table, users: pa.Table) -> pa.Table:
+    """Users whose answers may reach the ``least`` of a set of tags, with what is known of their sum."""
+    tags = sets["tags"].combine_chunks()
+    sizes = pc.list_value_length(tags).to_numpy(zero_copy_only=False)
+    names = pc.unique(tags.flatten())
+    code = pc.index_in(tags.flatten(), names).to_numpy(zero_copy_only=False)
+    largest = users["largest"].combine_chunks()
+    column = pc.index_in(largest.flatten().field("tag"), names)
+    found = column.is_valid().to_numpy(zero_copy_only=False)
+    place = (column.drop_null().to_numpy(), pc.list_parent_indices(largest).to_numpy()[found])
+
+    def total(otherwise: np.ndarray) -> np.ndarray:
+        answers = np.tile(otherwise, (len(names), 1))
+        answers[place] = largest.flatten().field("answers").to_numpy()[found]
+        return np.add.reduceat(answers[code], np.cumsum(sizes) - sizes, axis=0)
+
+    rest = users["rest"].to_numpy()
+    known = total(np.zeros_like(rest))
+    most = total(rest) if rest.any() else known
+    reached = (most >= sets["least"].to_numpy()[:, None]) & (users["at"].to_numpy() <= sets["depth"].to_numpy()[:, None])
+    row, user = np.nonzero(reached)
+    return pa.table({"archiveversion": sets["archiveversion"].take(row), "tags": sets["tags"].take(row),
+                     "user_id": users["user_id"].take(user), "known": known[reached]}).cast(NOBODY.schema)
+
+
+def read_rankings(reads: DataFrame, rankings: DataFrame) -> DataFrame:
+    """(archiveversion, tags, user_id, known): users in the first ``depth`` places of a tag who may reach ``least`` over the set.
+
+    ``known`` is their sum, as far as it lies in their largest counts.  Users
+    of a tag are taken ``PART`` at a time, with ``SETS`` sets or so.
+    """
+    tag = ["archiveversion", "tag"]
+    key = [*tag, "part", "share"]
+    part = lambda place: F.floor((F.col(place) - 1) / PART).cast("int")
+    wanted = reads.groupBy(*tag).agg(F.max("depth").alias("deepest"), F.ceil(F.count(F.lit(1)) / SETS).cast("int").alias("shares"))
+    users = (rankings.join(wanted, tag).where(F.col("at") <= F.col("deepest")).withColumn("part", part("at"))
+             .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))))
+    sets = (reads.join(wanted, tag).withColumn("share", F.pmod(F.xxhash64("tags"), "shares").cast("int"))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), part("depth")))))
+
+    def matched(left: pa.Table, right: pa.Table) -> pa.Table:
+        return sum_over_sets(left, right) if len(left) and len(right) else NOBODY
+
+    return (sets.select(*key, "tags", "least", "depth").groupBy(*key)
+            .cogroup(users.select(*key, "user_id", "at", "largest", "rest").groupBy(*key))
+            .applyInArrow(matched, "archiveversion short, tags array<string>, user_id long, known long"))
+
+
+def reading_depths(tag_sets: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """(archiveversion, tag, tags, least, depth): how far down the list of each tag the best ``k`` of a set are found.
+
+    The first ``k`` users of every list give ``least``, a sum that ``k`` users
+    reach.  Whoever comes after the first ``depth`` places of all lists stays
+    below it, or has answers to one tag only, where ``k`` others precede them.
+    """
+    tag, tag_set = ["archiveversion", "tag"], ["archiveversion", "tags"]
+    depths = [k]
+    while depths[-1] < 2**30:
+        depths.append(depths[-1] + -(-depths[-1] // 4))
+    members = tag_sets.select(*tag_set, F.explode("tags").alias("tag"))
+    first = read_rankings(members.withColumns({"least": F.lit(0), "depth": F.lit(k)}), rankings.where(F.col("at") <= k))
+    kth = F.get(F.sort_array(F.collect_set(F.struct("known", "user_id")), asc=False), F.lit(k - 1))["known"]
+    floors = first.groupBy(*tag_set).agg(F.greatest(kth, F.lit(1)).alias("least"))
+    after = F.when(F.col("at").isin([d + 1 for d in depths]), F.struct("at", "answers"))
+    lists = (rankings.groupBy(*tag).agg(F.max("at").alias("listed"), F.sort_array(F.collect_list(after)).alias("after"))
+             .withColumn("after", F.col("after.answers")))
+    # Answers of the first user after each depth, by tag.
+    beyond = members.join(lists, tag).groupBy(*tag_set).agg(F.collect_list("after").alias("after"))
+
+    def enough(step: Column) -> Column:
+        left = F.array_compact(F.transform("after", lambda answers: F.get(answers, step)))
+        return (F.size(left) <= 1) | (F.aggregate(left, F.lit(0).cast("long"), lambda n, a: n + a) < F.col("least"))
+
+    steps = F.sequence(F.lit(0), F.array_max(F.transform("after", F.size)))
+    depth = F.get(F.lit(depths), F.get(F.filter(steps, enough), F.lit(0)))
+    sets = floors.join(beyond, tag_set).select(*tag_set, "least", depth.alias("depth"))
+    return (members.join(sets, tag_set).join(lists, tag)
+            .select(*tag, "tags", "least", F.least("depth", "listed").alias("depth")))
+
+
 def most_experienced(tag_sets: DataFrame, experience: DataFrame, k: int) -> DataFrame:
     """(archiveversion, tags, best): the ``k`` users with the most answers summed over each set of tags, best first.
 
-    Where one tag alone has ``k`` users with at least n answers, nobody with a
-    smaller sum is among the best, and a sum of n over m tags needs n / m
-    answers in one of them.  Only users above that are looked up, by powers of
-    two of their answers, so the many users with few answers are not read for
-    every set.
+    The lists of a set's tags are read from the top, only as far as somebody
+    new can still be among the best, so the many users with few answers are
+    not read for every set.
     """
-    tag = ["archiveversion", "tag"]
-    level = lambda n: F.floor(F.log2(n)).cast("int")
-    by_answers = Window.partitionBy(*tag).orderBy(F.desc("answers"), "user_id")
-    leaders = (experience.withColumn("at", F.row_number().over(by_answers)).where(F.col("at") <= k).groupBy(*tag)
-               .agg(F.max("answers").alias("most"), F.min(F.when(F.col("at") == k, F.col("answers"))).alias("kth")))
-    members = tag_sets.select("archiveversion", "tags", F.explode("tags").alias("tag")).join(leaders, tag)
-    floors = members.groupBy("archiveversion", "tags").agg(F.coalesce(F.max("kth"), F.lit(1)).alias("least"))
-    needed = F.greatest(F.col("least") / F.size("tags"), F.lit(1.0))
-    looked_up = (members.join(floors, ["archiveversion", "tags"]).where(F.col("most") >= needed)
-                 .select(*tag, "tags", F.explode(F.sequence(level(needed), level(F.col("most")))).alias("level")))
-    candidates = (looked_up.join(experience.withColumn("level", level(F.col("answers"))), [*tag, "level"])
-                  .select("archiveversion", "tags", "user_id").distinct())
+    tag, tag_set = ["archiveversion", "tag"], ["archiveversion", "tags"]
+    rankings = tag_rankings(experience).checkpoint()
+    candidates = (read_rankings(reading_depths(tag_sets, rankings, k).checkpoint(), rankings)
+                  .select(*tag_set, "user_id").distinct())
     sums = (candidates.withColumn("tag", F.explode("tags")).join(experience, [*tag, "user_id"])
-            .groupBy("archiveversion", "tags", "user_id").agg(F.sum("answers").alias("experience")))
-    by_sum = Window.partitionBy("archiveversion", "tags").orderBy(F.desc("experience"), "user_id")
+            .groupBy(*tag_set, "user_id").agg(F.sum("answers").alias("experience")))
+    by_sum = Window.partitionBy(*tag_set).orderBy(F.desc("experience"), "user_id")
     best = F.array_sort(F.collect_list(F.struct("at", "user_id", "experience")))
     return (sums.withColumn("at", F.row_number().over(by_sum)).where(F.col("at") <= k)
-            .groupBy("archiveversion", "tags").agg(best.alias("best")))
+            .groupBy(*tag_set).agg(best.alias("best")))
 
 
 def route_unanswered(posts: DataFrame, users: DataFrame, k: int = 5) -> DataFrame:
